@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from logwatch.functions import lines as LF
 from logwatch.operators import lines as OL
@@ -57,3 +58,239 @@ FILE_ALERT_COUNTS_SQL = with_lines("""
 SELECT source_file, substr(clock, 1, 8) AS clock_second, level, count(*) AS n
 FROM wf WHERE level IN ('WARN', 'ERROR') GROUP BY 1, 2, 3
 """)
+
+
+def positional_warn_tokens(raw: DataFrame) -> DataFrame:
+    """Lines read the original positional way: token = second + third word.
+
+    Returns one row per stored line with `token`, `keep` (third word starts
+    with WARN) and `skip_reason` for lines too short to read.
+    """
+    lines = OL.distinct_lines(OL.latest_lines(raw).select("source_file", "line_no", "value"))
+    t = LF.positional_tokens(F.col("value"))
+    skip = (F.when(t["n_tokens"] < 3, F.lit("fewer_than_3_tokens"))
+            .when(F.length(t["tok0"]) < 8, F.lit("short_time"))
+            .when(F.length(t["tok2"]) < 4, F.lit("short_level")))
+    return lines.select(
+        "source_file", "line_no",
+        skip.alias("skip_reason"),
+        F.concat(t["tok0"].substr(1, 8), t["tok2"]).alias("token"),
+        t["tok2"].startswith("WARN").alias("keep"))
+
+
+def reference_warn_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The original alert count: `token:count` per positional WARN token."""
+    tokens = positional_warn_tokens(tables.log_lines(spark, base_dir))
+    counts = (tokens.where(F.col("skip_reason").isNull() & F.col("keep"))
+              .groupBy("token").agg(F.count(F.lit(1)).alias("n")))
+    return counts.select("token", "n", F.concat_ws(":", "token", F.col("n").cast("string"))
+                         .alias("record"))
+
+
+def skipped_positional_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The lines the positional reading skips, reported with the reason."""
+    tokens = positional_warn_tokens(tables.log_lines(spark, base_dir))
+    return tokens.where(F.col("skip_reason").isNotNull()).select(
+        "source_file", "line_no", "skip_reason")
+
+
+REFERENCE_WARN_TOKENS_SQL = r"""
+WITH v AS (SELECT source_file, max(file_modified_at) AS file_modified_at FROM log_lines GROUP BY 1),
+r AS (SELECT DISTINCT l.source_file, l.line_no, l.value FROM log_lines l JOIN v USING (source_file, file_modified_at)),
+t AS (SELECT string_split(rtrim(CASE WHEN suffix(value, chr(13)) THEN left(value, length(value) - 1) ELSE value END, ' '), ' ') AS tok FROM r),
+k AS (SELECT left(tok[1], 8) || tok[3] AS token FROM t
+      WHERE len(tok) >= 3 AND length(tok[1]) >= 8 AND length(tok[3]) >= 4 AND starts_with(tok[3], 'WARN'))
+SELECT token, count(*) AS n, token || ':' || CAST(count(*) AS VARCHAR) AS record FROM k GROUP BY token
+"""
+
+
+def alert_counts_cube(spark: SparkSession, base_dir: str) -> DataFrame:
+    """WARN and ERROR counts rolled up over date, app and host, per level.
+
+    Counts are first aggregated at the finest grain (date, app, host,
+    level); the roll-up then runs over that small table, so the grouping-set
+    expansion never touches individual lines.
+    """
+    lines = OL.well_formed_lines(tables.log_lines(spark, base_dir),
+                                 ["log_date", "app", "host", "level"], levels=LF.ALERT_LEVELS)
+    fine = lines.groupBy("log_date", "app", "host", "level").agg(F.count(F.lit(1)).alias("n"))
+    cube = (fine.rollup("level", "log_date", "app", "host")
+            .agg(F.sum("n").alias("n"),
+                 F.grouping("level").alias("_gl"),
+                 (F.grouping("log_date") + F.grouping("app") + F.grouping("host"))
+                 .cast("int").alias("rolled_up")))
+    return cube.where(F.col("_gl") == 0).select(
+        "log_date", "app", "host", "level", "rolled_up", F.col("n").cast("long").alias("n"))
+
+
+ALERT_COUNTS_CUBE_SQL = with_lines("""
+SELECT log_date, app, host, level,
+       CAST(grouping(log_date) + grouping(app) + grouping(host) AS INTEGER) AS rolled_up,
+       count(*) AS n
+FROM wf WHERE level IN ('WARN', 'ERROR')
+GROUP BY GROUPING SETS ((log_date, app, host, level), (log_date, app, level), (log_date, level), (level))
+""")
+
+
+def top_loggers_by_errors(spark: SparkSession, base_dir: str, top: int = 5) -> DataFrame:
+    """For each date, the loggers with the most ERROR lines (a top-k report)."""
+    lines = OL.well_formed_lines(tables.log_lines(spark, base_dir), ["log_date", "logger"],
+                                 levels=["ERROR"])
+    per_logger = lines.groupBy("log_date", "logger").agg(F.count(F.lit(1)).alias("n"))
+    # One row per (date, logger) after the aggregate, so a date's window is
+    # bounded by its number of loggers, not by its number of lines.
+    w = Window.partitionBy("log_date").orderBy(F.col("n").desc(), F.col("logger").asc())
+    ranked = per_logger.withColumn("rank", F.row_number().over(w))
+    return ranked.where(F.col("rank") <= top).select("log_date", "rank", "logger", "n")
+
+
+TOP_LOGGERS_BY_ERRORS_SQL = with_lines("""
+SELECT log_date, CAST(rank AS INTEGER) AS rank, logger, n FROM (
+  SELECT log_date, logger, n, row_number() OVER (PARTITION BY log_date ORDER BY n DESC, logger ASC) AS rank
+  FROM (SELECT log_date, logger, count(*) AS n FROM wf WHERE level = 'ERROR' GROUP BY 1, 2))
+WHERE rank <= 5
+""")
+
+
+def error_rate_per_minute(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of ERROR lines among well-formed lines per app and minute."""
+    lines = OL.well_formed_lines(tables.log_lines(spark, base_dir),
+                                 ["log_date", "app", LF.clock_minute(F.col("clock")).alias("minute"),
+                                  "level"])
+    agg = lines.groupBy("log_date", "app", "minute").agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        F.sum((F.col("level") == "ERROR").cast("long")).alias("n_error"))
+    return agg.select("log_date", "app", "minute", "n_lines", "n_error",
+                      (F.col("n_error") / F.col("n_lines")).alias("error_rate"))
+
+
+ERROR_RATE_PER_MINUTE_SQL = with_lines("""
+SELECT log_date, app, substr(clock, 1, 5) AS minute, count(*) AS n_lines,
+       count(*) FILTER (WHERE level = 'ERROR') AS n_error,
+       count(*) FILTER (WHERE level = 'ERROR') / count(*) AS error_rate
+FROM wf GROUP BY 1, 2, 3
+""")
+
+
+def alert_spike_seconds(spark: SparkSession, base_dir: str, min_count: int = 10,
+                        factor: float = 5.0) -> DataFrame:
+    """Seconds where an app's WARN+ERROR count jumps far above its previous minute.
+
+    The count per (app, date, second) is aggregated first; the trailing
+    60-second range window then runs over at most 86,400 rows per app-day.
+    """
+    lines = OL.well_formed_lines(tables.log_lines(spark, base_dir),
+                                 ["log_date", "app", OL.clock_second_col()], levels=LF.ALERT_LEVELS)
+    per_second = (lines.groupBy("log_date", "app", "clock_second")
+                  .agg(F.count(F.lit(1)).alias("n"))
+                  .withColumn("_sod", (LF.clock_millis(F.concat("clock_second", F.lit(".000")))
+                                       / 1000).cast("long")))
+    w = Window.partitionBy("app", "log_date").orderBy("_sod").rangeBetween(-60, -1)
+    scored = per_second.withColumn(
+        "baseline", F.coalesce(F.sum("n").over(w), F.lit(0)).cast("double") / 60.0)
+    return scored.where((F.col("n") >= min_count) & (F.col("n") > factor * F.col("baseline"))) \
+        .select("log_date", "app", "clock_second", "n", "baseline")
+
+
+ALERT_SPIKE_SECONDS_SQL = with_lines("""
+SELECT log_date, app, clock_second, n, baseline FROM (
+  SELECT log_date, app, clock_second, n,
+         coalesce(sum(n) OVER (PARTITION BY app, log_date ORDER BY sod RANGE BETWEEN 60 PRECEDING AND 1 PRECEDING), 0) / 60.0 AS baseline
+  FROM (SELECT log_date, app, substr(clock, 1, 8) AS clock_second,
+               CAST(substr(clock, 1, 2) AS INT) * 3600 + CAST(substr(clock, 4, 2) AS INT) * 60 + CAST(substr(clock, 7, 2) AS INT) AS sod,
+               count(*) AS n
+        FROM wf WHERE level IN ('WARN', 'ERROR') GROUP BY 1, 2, 3, 4))
+WHERE n >= 10 AND n > 5 * baseline
+""")
+
+
+def sliding_window_alert_counts(spark: SparkSession, base_dir: str, size_s: int = 60,
+                                slide_s: int = 10) -> DataFrame:
+    """WARN and ERROR counts per app in windows of `size_s` sliding every `slide_s`.
+
+    Lines are counted per slide-sized bucket first; each bucket then adds its
+    count to the `size_s / slide_s` windows that contain it.  The expansion
+    runs over buckets, never over lines.
+    """
+    lines = OL.well_formed_lines(tables.log_lines(spark, base_dir),
+                                 ["app", "level", OL.event_time_col()], levels=LF.ALERT_LEVELS)
+    slide_ms = slide_s * 1000
+    per_bucket = (lines.groupBy(
+        "app", "level",
+        (F.floor(F.unix_millis("event_time") / slide_ms) * slide_ms).alias("_bucket"))
+        .agg(F.count(F.lit(1)).alias("n")))
+    steps = F.sequence(F.lit(0), F.lit(size_s // slide_s - 1))
+    expanded = (per_bucket.select("app", "level", "n", "_bucket", F.explode(steps).alias("_k"))
+                .select("app", "level", "n",
+                        (F.col("_bucket") - F.col("_k") * slide_ms).alias("_start")))
+    return (expanded.groupBy("_start", "app", "level").agg(F.sum("n").alias("n"))
+            .select(F.timestamp_millis("_start").alias("window_start"), "app", "level",
+                    F.col("n").cast("long").alias("n")))
+
+
+SLIDING_WINDOW_ALERT_COUNTS_SQL = with_lines("""
+SELECT window_start, app, level, count(*) AS n FROM (
+  SELECT app, level, make_timestamp(
+           (floor(epoch_ms(log_date + clock::TIME) / 10000) * 10000 - k * 10000)::BIGINT * 1000) AS window_start
+  FROM wf, range(0, 6) AS r(k) WHERE level IN ('WARN', 'ERROR'))
+GROUP BY 1, 2, 3
+""")
+
+
+def thread_level_pivot(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per app and thread, line counts pivoted by level."""
+    lines = OL.well_formed_lines(tables.log_lines(spark, base_dir), ["app", "thread", "level"])
+    counts = [F.sum((F.col("level") == lvl).cast("long")).alias(lvl.lower()) for lvl in LF.LEVELS]
+    agg = lines.groupBy("app", "thread").agg(*counts)
+    return agg.select("app", "thread", *[lvl.lower() for lvl in LF.LEVELS],
+                      sum(F.col(lvl.lower()) for lvl in LF.LEVELS).alias("total"))
+
+
+THREAD_LEVEL_PIVOT_SQL = with_lines("""
+SELECT app, thread,
+  count(*) FILTER (WHERE level = 'TRACE') AS trace, count(*) FILTER (WHERE level = 'DEBUG') AS debug,
+  count(*) FILTER (WHERE level = 'INFO') AS info, count(*) FILTER (WHERE level = 'WARN') AS warn,
+  count(*) FILTER (WHERE level = 'ERROR') AS error, count(*) AS total
+FROM wf GROUP BY 1, 2
+""")
+
+
+def level_counts_per_file(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per file: all lines, rejected lines and well-formed lines of each level."""
+    lines = OL.all_latest_lines(tables.log_lines(spark, base_dir),
+                                ["source_file", "log_date", "app", "host", "level", "well_formed"])
+    counts = [F.sum((F.col("level") == lvl).cast("long")).alias("n_" + lvl.lower())
+              for lvl in LF.LEVELS]
+    return lines.groupBy("source_file", "log_date", "app", "host").agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        F.sum((~F.col("well_formed")).cast("long")).alias("n_rejected"), *counts)
+
+
+LEVEL_COUNTS_PER_FILE_SQL = with_lines("""
+SELECT source_file, log_date, app, host, count(*) AS n_lines,
+  count(*) FILTER (WHERE NOT well_formed) AS n_rejected,
+  count(*) FILTER (WHERE well_formed AND level = 'TRACE') AS n_trace,
+  count(*) FILTER (WHERE well_formed AND level = 'DEBUG') AS n_debug,
+  count(*) FILTER (WHERE well_formed AND level = 'INFO') AS n_info,
+  count(*) FILTER (WHERE well_formed AND level = 'WARN') AS n_warn,
+  count(*) FILTER (WHERE well_formed AND level = 'ERROR') AS n_error
+FROM classified GROUP BY 1, 2, 3, 4
+""")
+
+
+def message_template_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Messages grouped into templates by masking each run of digits as `#`."""
+    lines = OL.well_formed_lines(
+        tables.log_lines(spark, base_dir),
+        ["app", "level", "log_date",
+         F.regexp_replace(F.col("message"), "[0-9]+", "#").alias("template")])
+    return lines.groupBy("app", "level", "template").agg(
+        F.count(F.lit(1)).alias("n"), F.min("log_date").alias("first_date"),
+        F.max("log_date").alias("last_date"))
+
+
+MESSAGE_TEMPLATE_COUNTS_SQL = with_lines("""
+SELECT app, level, regexp_replace(message, '[0-9]+', '#', 'g') AS template, count(*) AS n,
+       min(log_date) AS first_date, max(log_date) AS last_date
+FROM wf GROUP BY 1, 2, 3
+""")
