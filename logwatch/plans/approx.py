@@ -71,7 +71,7 @@ def sampled_line_preview(spark: SparkSession, base_dir: str, per_stratum: int =
     lines = OL.well_formed_lines(tables.log_lines(spark, base_dir),
                                  ["app", "level", "source_file", "line_no", "value"])
     lines = lines.withColumn(
-        "_u", (F.xxhash64(F.lit(seed), "source_file", "line_no") & F.lit((1 << 62) - 1))
+        "_u", F.pmod(F.xxhash64(F.lit(seed), "source_file", "line_no"), F.lit(1 << 62))
         .cast("double") / float(1 << 62))
     sizes = lines.groupBy("app", "level").agg(F.count(F.lit(1)).alias("_size"))
     bound = F.least(F.lit(1.0), (F.lit(per_stratum * 4 + 64)) / F.col("_size"))
