@@ -34,6 +34,7 @@ def build_session(master: str = "local[*]", app_name: str = "logwatch",
     builder = (SparkSession.builder.master(master).appName(app_name)
                .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
                .config("spark.ui.enabled", "false")
+               .config("spark.ui.showConsoleProgress", "false")
                .config("spark.sql.execution.arrow.pyspark.enabled", "true"))
     for k, v in {**REQUIRED_CONF, **(extra or {})}.items():
         builder = builder.config(k, v)

@@ -294,3 +294,43 @@ SELECT app, level, regexp_replace(message, '[0-9]+', '#', 'g') AS template, coun
        min(log_date) AS first_date, max(log_date) AS last_date
 FROM wf GROUP BY 1, 2, 3
 """)
+
+
+def backfill_alert_counts_job(spark: SparkSession, base_dir: str, table: str,
+                              from_date: str, to_date: str) -> None:
+    """Recompute the per-second counts of `from_date`..`to_date` (inclusive) into `table`.
+
+    The table is partitioned by log_date and only the partitions of the
+    range are replaced; other dates stay as they are, and a rerun writes the
+    same files.  The date filter applies to the per-file table, so only the
+    range's files take part in the join.
+    """
+    from logwatch.sinks.tables import overwrite_partitions
+
+    raw = tables.log_lines(spark, base_dir)
+    versions = OL.file_versions(raw).where(
+        F.col("log_date").between(F.lit(from_date).cast("date"), F.lit(to_date).cast("date")))
+    lines = raw.join(versions, ["source_file", "file_modified_at"], "inner")
+    parsed = OL.with_parsed(lines).where(F.col("well_formed")
+                                         & F.col("level").isin(*LF.ALERT_LEVELS))
+    counts = (OL.distinct_lines(parsed.select("source_file", "line_no", "log_date",
+                                              OL.clock_second_col(), "level"))
+              .groupBy("log_date", "clock_second", "level").agg(F.count(F.lit(1)).alias("n")))
+    overwrite_partitions(counts, table, ["log_date"])
+
+
+def backfill_alert_counts(spark: SparkSession, base_dir: str, from_date: str = "2026-03-10",
+                          to_date: str = "2026-03-16") -> DataFrame:
+    """Backfill a date range into a fresh partitioned table and return its rows."""
+    from logwatch.config import new_run_dir
+
+    table = new_run_dir(spark, "backfill")
+    backfill_alert_counts_job(spark, base_dir, table, from_date, to_date)
+    return spark.read.parquet(table).select("log_date", "clock_second", "level", "n")
+
+
+BACKFILL_ALERT_COUNTS_SQL = with_lines("""
+SELECT log_date, substr(clock, 1, 8) AS clock_second, level, count(*) AS n
+FROM wf WHERE level IN ('WARN', 'ERROR') AND log_date BETWEEN DATE '2026-03-10' AND DATE '2026-03-16'
+GROUP BY 1, 2, 3
+""")

@@ -46,6 +46,8 @@ def duck_rows(base_dir: str, sql: str) -> pd.DataFrame:
 def _norm(v):
     if v is None or v is pd.NaT or v is pd.NA:
         return None
+    if isinstance(v, (bytearray, memoryview)):
+        return bytes(v)
     if isinstance(v, float):
         if math.isnan(v):
             return None
