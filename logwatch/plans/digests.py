@@ -79,13 +79,13 @@ def outbox_rows(digests: DataFrame, batch_id: int, sender: str, recipient: str,
     The digest id comes from the batch and the digest's date and hour, and the
     Message-ID header from the id, so both are the same on every replay.
     """
-    digest_id = F.concat_ws("-", F.lit(prefix), F.lit(str(batch_id)),
-                            F.col("log_date").cast("string"), F.col("hour"))
+    day = F.coalesce(F.col("log_date").cast("string"), F.lit("undated"))
+    digest_id = F.concat_ws("-", F.lit(prefix), F.lit(str(batch_id)), day, F.col("hour"))
     domain = sender.split("@", 1)[-1]
     return digests.select(
         digest_id.alias("digest_id"), F.lit(batch_id).cast("long").alias("batch_id"),
         F.lit(sender).alias("sender"), F.lit(recipient).alias("recipient"),
-        F.concat(F.lit("Log alerts "), F.col("log_date").cast("string"), F.lit(" "),
+        F.concat(F.lit(f"Log alerts, batch {batch_id}, "), day, F.lit(" "),
                  F.col("hour"), F.lit(":00")).alias("subject"),
         F.create_map(F.lit("Message-ID"),
                      F.concat(F.lit("<"), digest_id, F.lit(f"@{domain}>"))).alias("headers"),
