@@ -14,6 +14,7 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import MapType
 
 from logwatch.config import work_root
 
@@ -83,8 +84,14 @@ def merge_snapshot(spark: SparkSession, root: str, wanted: DataFrame, keys: list
         values = [c for c in cols if c not in keys]
         joined = wanted.alias("w").join(cur.alias("c"), keys, "inner")
         differs = None
+        maps = {f.name for f in wanted.schema.fields if isinstance(f.dataType, MapType)}
+
+        def comparable(side: str, c: str) -> F.Column:
+            col = F.col(f"{side}.{c}")
+            return F.array_sort(F.map_entries(col)) if c in maps else col
+
         for c in values:
-            d = ~F.col(f"w.{c}").eqNullSafe(F.col(f"c.{c}"))
+            d = ~comparable("w", c).eqNullSafe(comparable("c", c))
             differs = d if differs is None else (differs | d)
         updated = joined.where(differs).count() if differs is not None else 0
     if current is not None and inserted == updated == deleted == 0:
