@@ -25,8 +25,7 @@ def _with_source(df: DataFrame, root: str, uri_prefix: str) -> DataFrame:
     root_uri = root.rstrip("/") + "/"
     rel = F.substring_index(path, root_uri.split("://", 1)[-1].lstrip("/"), -1)
     return df.select(
-        F.concat(F.lit(uri_prefix.rstrip("/") + "/"), F.regexp_replace(rel, "^/+", ""))
-        .alias("source_file"),
+        F.concat(F.lit(uri_prefix), F.regexp_replace(rel, "^/+", "")).alias("source_file"),
         F.col("_metadata.file_modification_time").alias("file_modified_at"),
         F.col("_metadata.file_block_start").alias("_block"),
         "value")

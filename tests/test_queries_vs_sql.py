@@ -29,6 +29,9 @@ QUERIES = {
     "topics": ["publish_file_tokens", "republish_by_severity", "topic_record_quarantine",
                "topic_alert_counts", "hop_consistency", "severity_label_audit",
                "topic_partition_offsets", "topic_producer_retries", "topic_late_records"],
+    "steps": ["extract_time_level", "filter_warnings", "filter_alerts", "bucket_by_second",
+              "encode_tokens", "count_tokens", "format_counts", "read_topic", "decode_records",
+              "classify_severity", "group_by_severity"],
     "digests": ["render_alert_digests", "write_digest_outbox", "deliver_digests",
                 "delivery_status_report", "digest_recipient_summary", "digest_items_extract"],
 }
