@@ -35,16 +35,22 @@ def _int_at(c: Column, pos: int) -> Column:
     return c.substr(pos, 2).cast("int")
 
 
-def parse_columns(value: Column) -> dict[str, Column]:
+def parse_columns(value: Column, guard: bool = True) -> dict[str, Column]:
     """Fields of a line, keyed by output name.
 
     The pattern is tested once; the fields of a matching line are then cut by
     position, which the pattern makes unambiguous (a thread holds no `]`, a
     level is followed by spaces, a logger holds no space and is followed by
-    ` - `).  For a line that does not match, the fields are null.
+    ` - `).  Cheap checks of fixed positions run first and skip the pattern
+    for most malformed lines.  With `guard`, the fields of a line that is not
+    well-formed are null; without it they are meaningless, which is what a
+    caller that has already filtered on `well_formed` wants, because the
+    fields then cost no second pattern test.
     """
     body = strip_cr(value)
-    matched = body.rlike(JAVA_LINE_PATTERN)
+    fixed = ((F.length(body) >= 25) & (body.substr(3, 1) == ":") & (body.substr(6, 1) == ":")
+             & (body.substr(13, 2) == " ["))
+    matched = fixed & body.rlike(JAVA_LINE_PATTERN)
     clock = body.substr(1, 12)
     after_bracket = F.substring(body, 15, 1 << 30)
     thread = F.substring_index(after_bracket, "]", 1)
@@ -60,7 +66,7 @@ def parse_columns(value: Column) -> dict[str, Column]:
               .when(~matched, F.lit(MALFORMED)))
 
     def only_ok(c: Column) -> Column:
-        return F.when(well_formed, c)
+        return F.when(well_formed, c) if guard else c
 
     return {
         "clock": only_ok(clock),

@@ -7,10 +7,12 @@ once.  The plan for that is:
 1. aggregate `(source_file, file_modified_at)` to one row per file (a map-side
    partial aggregate makes this shuffle tiny) and derive the file's bucket,
    app, host and date there, once per file instead of once per line;
-2. inner-join the lines to that per-file table on both columns.  Adaptive
-   execution measures the per-file side after its shuffle and broadcasts it
-   only when it is below the broadcast threshold; otherwise the join stays a
-   sort-merge join whose hot-file partitions are split by skew handling;
+2. inner-join the lines to that per-file table on both columns.  The
+   per-file table is measured first (rows and key bytes, one small job over
+   the persisted table); it is broadcast only when that size is below the
+   broadcast limit, so the lines are joined where they are read and never
+   shuffled.  Above the limit the join is a sort-merge join whose hot-file
+   partitions are split by adaptive skew handling;
 3. parse, filter and project first, and de-duplicate on `(source_file,
    line_no)` last, so the de-duplicating shuffle carries only the rows and
    columns a job needs.  The key includes the line number, so a huge file is
@@ -23,6 +25,7 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.storagelevel import StorageLevel
 
 from logwatch.functions import lines as LF
 from logwatch.functions import paths as P
@@ -38,12 +41,56 @@ def file_versions(raw: DataFrame) -> DataFrame:
                          *[c.alias(n) for n, c in attrs.items()])
 
 
+# Bytes a broadcast per-file table may hold unless the session sets a larger
+# `spark.sql.autoBroadcastJoinThreshold`.
+BROADCAST_LIMIT = 64 << 20
+# Bytes per per-file row besides the path: timestamp, date, app, host, bucket.
+FILE_ROW_OVERHEAD = 96
+
+
+def broadcast_limit(spark) -> int:
+    conf = spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760")
+    try:
+        configured = int(conf.rstrip("bB"))
+    except ValueError:
+        configured = 0
+    return max(configured, BROADCAST_LIMIT)
+
+
+def sized_side(df: DataFrame, key_col: str, limit: int | None = None) -> DataFrame:
+    """`df` with a broadcast hint when its measured size is below `limit`.
+
+    The size is counted, not estimated: rows times a fixed overhead plus the
+    bytes of `key_col`.  `df` is persisted so the count and the join share
+    one computation.  Above the limit `df` is returned as is and joins by
+    shuffle.
+    """
+    limit = broadcast_limit(df.sparkSession) if limit is None else limit
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    size = df.agg(F.count(F.lit(1)).alias("rows"),
+                  F.coalesce(F.sum(F.length(key_col)), F.lit(0)).alias("chars")).first()
+    est = size["rows"] * FILE_ROW_OVERHEAD + 4 * size["chars"]
+    return F.broadcast(df) if est <= limit else df
+
+
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster has cores.
+
+    Parsing runs where lines are read, so a table stored as a few large row
+    groups would be parsed by a few tasks.  A scan of large data has far
+    more splits than cores and is left as it is.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def latest_lines(raw: DataFrame) -> DataFrame:
     """Rows of each file's latest version, with the file's attributes.
 
     Repeated rows are still present; see `distinct_lines`.
     """
-    return raw.join(file_versions(raw), ["source_file", "file_modified_at"], "inner")
+    versions = sized_side(file_versions(raw), "source_file")
+    return spread_small_scan(raw).join(versions, ["source_file", "file_modified_at"], "inner")
 
 
 def with_parsed(df: DataFrame, value: str = "value") -> DataFrame:
@@ -76,7 +123,10 @@ def well_formed_lines(raw: DataFrame, columns: Iterable[str | Column],
     `levels` keeps only those exact levels; `where` is any further filter.
     The filter and projection run before the de-duplicating shuffle.
     """
-    df = parsed_latest(raw).where(F.col("well_formed"))
+    latest = latest_lines(raw)
+    fields = LF.parse_columns(F.col("value"), guard=False)
+    df = latest.where(fields["well_formed"]).select(
+        "*", *[fields[n].alias(n) for n in ("clock", "thread", "level", "logger", "message")])
     if levels is not None:
         df = df.where(F.col("level").isin(list(levels)))
     if where is not None:
