@@ -115,6 +115,16 @@ def parsed_latest(raw: DataFrame) -> DataFrame:
     return with_parsed(latest_lines(raw))
 
 
+def well_formed_rows(raw: DataFrame) -> DataFrame:
+    """Well-formed rows of the latest versions with their fields, not yet de-duplicated.
+
+    For callers that filter further before `distinct_lines`.
+    """
+    fields = LF.parse_columns(F.col("value"), guard=False)
+    return latest_lines(raw).where(fields["well_formed"]).select(
+        "*", *[fields[n].alias(n) for n in ("clock", "thread", "level", "logger", "message")])
+
+
 def well_formed_lines(raw: DataFrame, columns: Iterable[str | Column],
                       levels: Sequence[str] | None = None,
                       where: Column | None = None) -> DataFrame:
@@ -123,10 +133,7 @@ def well_formed_lines(raw: DataFrame, columns: Iterable[str | Column],
     `levels` keeps only those exact levels; `where` is any further filter.
     The filter and projection run before the de-duplicating shuffle.
     """
-    latest = latest_lines(raw)
-    fields = LF.parse_columns(F.col("value"), guard=False)
-    df = latest.where(fields["well_formed"]).select(
-        "*", *[fields[n].alias(n) for n in ("clock", "thread", "level", "logger", "message")])
+    df = well_formed_rows(raw)
     if levels is not None:
         df = df.where(F.col("level").isin(list(levels)))
     if where is not None:

@@ -57,30 +57,39 @@ def heavy_hitter_loggers(spark: SparkSession, base_dir: str, top: int = 20) -> D
             .where(F.col("_rank") <= top).select("logger", "estimate"))
 
 
+SAMPLE_BUCKETS = 1 << 20
+
+
 def sampled_line_preview(spark: SparkSession, base_dir: str, per_stratum: int = 100,
                          seed: int = 17) -> DataFrame:
     """Up to `per_stratum` well-formed lines per (app, level), chosen uniformly.
 
     Each line gets a seeded hash `u` of its identity; a stratum's sample is
     its `per_stratum` lines of least `u`, so every subset is equally likely
-    and a seed always gives the same rows.  To avoid sorting whole strata,
-    lines are first thinned to those with `u` below a per-stratum bound that
-    keeps several times the needed number; strata that keep too few (very
-    unlikely) are redone from all their lines, so the result is exact.
+    and a seed always gives the same rows.  No stratum is sorted whole: a
+    first pass counts lines per (stratum, bucket of u), the running count
+    over buckets gives the last bucket a stratum needs, and the second pass
+    ranks only the lines in the buckets up to it.  The cut is exact: every
+    line with a smaller `u` than a chosen one is in a bucket at or below it.
     """
-    lines = OL.well_formed_lines(tables.log_lines(spark, base_dir),
-                                 ["app", "level", "source_file", "line_no", "value"])
-    lines = lines.withColumn(
-        "_u", F.pmod(F.xxhash64(F.lit(seed), "source_file", "line_no"), F.lit(1 << 62))
-        .cast("double") / float(1 << 62))
-    sizes = lines.groupBy("app", "level").agg(F.count(F.lit(1)).alias("_size"))
-    bound = F.least(F.lit(1.0), (F.lit(per_stratum * 4 + 64)) / F.col("_size"))
-    cand = lines.join(sizes, ["app", "level"]).where(F.col("_u") <= bound)
-    got = cand.groupBy("app", "level", "_size").agg(F.count(F.lit(1)).alias("_got"))
-    short = got.where(F.col("_got") < F.least(F.col("_size"), F.lit(per_stratum))).select(
-        "app", "level")
-    redo = lines.join(short, ["app", "level"], "left_semi")
-    pool = cand.drop("_size").join(short, ["app", "level"], "left_anti").unionByName(redo)
-    w = Window.partitionBy("app", "level").orderBy("_u", "source_file", "line_no")
-    return (pool.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") <= per_stratum)
+    raw = tables.log_lines(spark, base_dir)
+    u = (F.pmod(F.xxhash64(F.lit(seed), "source_file", "line_no"), F.lit(1 << 62))
+         .cast("double") / float(1 << 62))
+    ids = OL.well_formed_lines(raw, ["app", "level", "source_file", "line_no"])
+    ids = ids.withColumn("_b", F.floor(u * SAMPLE_BUCKETS))
+    hist = ids.groupBy("app", "level", "_b").agg(F.count(F.lit(1)).alias("_n"))
+    # One row per non-empty bucket of a stratum: at most SAMPLE_BUCKETS rows per window.
+    w = Window.partitionBy("app", "level").orderBy("_b").rowsBetween(Window.unboundedPreceding, 0)
+    needed = (hist.withColumn("_before", F.sum("_n").over(w) - F.col("_n"))
+              .where(F.col("_before") < per_stratum)
+              .groupBy("app", "level").agg(F.max("_b").alias("_cut")))
+    # Lines are thinned to the candidate buckets before the de-duplicating shuffle.
+    rows = (OL.well_formed_rows(raw).withColumn("_u", u)
+            .withColumn("_b", F.floor(F.col("_u") * SAMPLE_BUCKETS))
+            .join(OL.sized_side(needed, "app"), ["app", "level"])
+            .where(F.col("_b") <= F.col("_cut")))
+    cand = OL.distinct_lines(rows.select("app", "level", "source_file", "line_no", "value", "_u"))
+    rank = Window.partitionBy("app", "level").orderBy("_u", "source_file", "line_no")
+    return (cand.withColumn("_rank", F.row_number().over(rank))
+            .where(F.col("_rank") <= per_stratum)
             .select("app", "level", "source_file", "line_no", "value"))
