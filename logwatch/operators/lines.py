@@ -9,7 +9,7 @@ once.  The plan for that is:
    app, host and date there, once per file instead of once per line;
 2. inner-join the lines to that per-file table on both columns.  The
    per-file table is measured first (rows and key bytes, one small job over
-   the persisted table); it is broadcast only when that size is below the
+   its persisted copy); it is broadcast only when that size is below the
    broadcast limit, so the lines are joined where they are read and never
    shuffled.  Above the limit the join is a sort-merge join whose hot-file
    partitions are split by adaptive skew handling;
@@ -57,20 +57,32 @@ def broadcast_limit(spark) -> int:
     return max(configured, BROADCAST_LIMIT)
 
 
+# Measured small sides stay cached for the jobs built on them; only this many
+# of the most recent ones are kept, and a job whose cache was released just
+# recomputes its side.
+_CACHED_SIDES: list[DataFrame] = []
+KEEP_CACHED_SIDES = 4
+
+
 def sized_side(df: DataFrame, key_col: str, limit: int | None = None) -> DataFrame:
     """`df` with a broadcast hint when its measured size is below `limit`.
 
     The size is counted, not estimated: rows times a fixed overhead plus the
     bytes of `key_col`.  `df` is persisted so the count and the join share
-    one computation.  Above the limit `df` is returned as is and joins by
-    shuffle.
+    one computation.  Above the limit it is released again and returned
+    without a hint, to join by shuffle.
     """
     limit = broadcast_limit(df.sparkSession) if limit is None else limit
     df = df.persist(StorageLevel.MEMORY_AND_DISK)
     size = df.agg(F.count(F.lit(1)).alias("rows"),
                   F.coalesce(F.sum(F.length(key_col)), F.lit(0)).alias("chars")).first()
-    est = size["rows"] * FILE_ROW_OVERHEAD + 4 * size["chars"]
-    return F.broadcast(df) if est <= limit else df
+    if size["rows"] * FILE_ROW_OVERHEAD + 4 * size["chars"] > limit:
+        df.unpersist()
+        return df
+    _CACHED_SIDES.append(df)
+    while len(_CACHED_SIDES) > KEEP_CACHED_SIDES:
+        _CACHED_SIDES.pop(0).unpersist()
+    return F.broadcast(df)
 
 
 def spread_small_scan(df: DataFrame) -> DataFrame:

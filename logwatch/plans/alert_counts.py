@@ -334,3 +334,26 @@ SELECT log_date, substr(clock, 1, 8) AS clock_second, level, count(*) AS n
 FROM wf WHERE level IN ('WARN', 'ERROR') AND log_date BETWEEN DATE '2026-03-10' AND DATE '2026-03-16'
 GROUP BY 1, 2, 3
 """)
+
+
+def alert_counts_job(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
+    """The flagship as a job: ingest with quarantine, then count from the parsed table.
+
+    Lines are read with their declared schema and parsed once; malformed
+    lines land in the quarantine, and the counts read only the parsed table,
+    which is partitioned by date.
+    """
+    import os
+
+    from logwatch.plans.line_quality import ingest_log_files_job
+
+    ingest = ingest_log_files_job(spark, base_dir, os.path.join(out_dir, "ingest"))
+    if not ingest["balanced"]:
+        raise RuntimeError(f"ingest lost lines: {ingest}")
+    parsed = spark.read.parquet(ingest["parsed"])
+    counts = (parsed.where(F.col("level").isin(*LF.ALERT_LEVELS))
+              .groupBy("log_date", LF.clock_second(F.col("clock")).alias("clock_second"), "level")
+              .agg(F.count(F.lit(1)).alias("n")))
+    path = os.path.join(out_dir, "alert_counts")
+    counts.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)

@@ -72,6 +72,18 @@ FROM c GROUP BY 1, 2
 """)
 
 
+def render_alert_digests_job(spark: SparkSession, base_dir: str, outbox_root: str,
+                             batch_id: int, sender: str, recipient: str) -> dict:
+    """Render the digests and upsert them into the outbox under batch `batch_id`.
+
+    Digest ids and Message-IDs derive from the batch, date and hour, so
+    running the same batch again leaves one row per digest; hours without
+    counts produce no digest.
+    """
+    rendered = render_alert_digests(spark, base_dir)
+    return upsert_outbox(spark, outbox_root, outbox_rows(rendered, batch_id, sender, recipient))
+
+
 def outbox_rows(digests: DataFrame, batch_id: int, sender: str, recipient: str,
                 created_at_col: F.Column | None = None, prefix: str = "alerts") -> DataFrame:
     """Outbox rows for rendered digests, keyed so a replay of `batch_id` overwrites.

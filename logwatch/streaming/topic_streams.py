@@ -137,3 +137,43 @@ def start_alert_digests(records: DataFrame, out_dir: str, checkpoint: str,
 def alert_digests_result(spark: SparkSession, out_dir: str) -> DataFrame:
     df = B.read_table(spark, os.path.join(out_dir, "outbox"))
     return D.first_writes(df.drop("batch_id"))
+
+
+def start_republish(records: DataFrame, out_dir: str, checkpoint: str,
+                    fmt: str = "parquet", options: dict | None = None,
+                    trigger: dict | None = None) -> StreamingQuery:
+    """Consume first-topic records and republish them keyed by severity.
+
+    Records whose value is null or not valid UTF-8 go to a quarantine table;
+    the rest are written to the second topic (Kafka with `acks=all`, or the
+    batch-keyed `republished` table for file transports).  The checkpoint
+    holds the consumed offsets, so a restart resumes where it stopped.
+    """
+    from logwatch.plans.topics import republish
+    from logwatch.sinks.topics import write_topic
+    from logwatch.sources.topics import SECOND_TOPIC, decoded_value
+
+    quarantine = os.path.join(out_dir, "quarantine")
+    republished = os.path.join(out_dir, "republished")
+
+    def per_batch(df: DataFrame, batch_id: int) -> None:
+        df.persist()
+        bad = df.where(decoded_value().isNull()).select(
+            "topic", "partition", "offset",
+            F.when(F.col("value").isNull(), F.lit("null_value"))
+            .otherwise(F.lit("invalid_utf8")).alias("reason"))
+        B.write_batch(bad, quarantine, batch_id)
+        out = republish(df)
+        if fmt == "kafka":
+            write_topic(out, SECOND_TOPIC, fmt="kafka", options=options)
+        else:
+            B.write_batch(out, republished, batch_id)
+        df.unpersist()
+
+    return (records.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
+            .trigger(**(trigger or DEFAULT_TRIGGER)).start())
+
+
+def republished_result(spark: SparkSession, out_dir: str) -> DataFrame:
+    return B.read_table(spark, os.path.join(out_dir, "republished"),
+                        "key STRING, value STRING").drop("batch_id")
