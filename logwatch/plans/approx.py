@@ -16,11 +16,16 @@ from logwatch.sources import tables
 
 
 def approx_distinct_messages(spark: SparkSession, base_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct messages per app and day (HyperLogLog++, relative error `rsd`)."""
-    lines = OL.well_formed_lines(tables.log_lines(spark, base_dir), ["app", "log_date", "message"])
+    """Approximate distinct messages per app and day (HyperLogLog++, relative error `rsd`).
+
+    Messages are reduced to a 64-bit hash where they are read, so the text
+    never moves; the sketch state is a fixed register array per group.
+    """
+    lines = OL.well_formed_lines(tables.log_lines(spark, base_dir),
+                                 ["app", "log_date", F.xxhash64("message").alias("_h")])
     return lines.groupBy("app", "log_date").agg(
         F.count(F.lit(1)).alias("n_lines"),
-        F.approx_count_distinct("message", rsd).alias("distinct_estimate"))
+        F.approx_count_distinct("_h", rsd).alias("distinct_estimate"))
 
 
 def approx_line_rate_quantiles(spark: SparkSession, base_dir: str,
@@ -51,10 +56,8 @@ def heavy_hitter_loggers(spark: SparkSession, base_dir: str, top: int = 20) -> D
     lines = OL.well_formed_lines(tables.log_lines(spark, base_dir), ["logger"],
                                  levels=LF.ALERT_LEVELS)
     counts = lines.groupBy("logger").agg(F.count(F.lit(1)).alias("estimate"))
-    # A top-k report: rank the per-logger counts and keep the first `top`.
-    w = Window.orderBy(F.col("estimate").desc(), F.col("logger"))
-    return (counts.withColumn("_rank", F.row_number().over(w))
-            .where(F.col("_rank") <= top).select("logger", "estimate"))
+    # A top-k report: each partition keeps its best `top`, then they are merged.
+    return counts.orderBy(F.col("estimate").desc(), F.col("logger")).limit(top)
 
 
 SAMPLE_BUCKETS = 1 << 20

@@ -85,15 +85,21 @@ FROM classified WHERE reject_reason IS NOT NULL GROUP BY 1, 2
 def encoding_anomalies(spark: SparkSession, base_dir: str, long_line: int = 4096) -> DataFrame:
     """Per file, lines with CR endings, trailing spaces, tabs, non-ASCII or excess length."""
     raw = tables.log_lines(spark, base_dir)
-    lines = OL.distinct_lines(OL.latest_lines(raw).select("source_file", "line_no", "value"))
     body = LF.strip_cr(F.col("value"))
-    return lines.groupBy("source_file").agg(
-        F.sum(F.col("value").endswith("\r").cast("long")).alias("n_crlf"),
-        F.sum(body.endswith(" ").cast("long")).alias("n_trailing_space"),
-        F.sum(body.contains("\t").cast("long")).alias("n_tab"),
-        F.sum(body.rlike("[^\\x00-\\x7F]").cast("long")).alias("n_non_ascii"),
-        F.sum((F.length(body) > long_line).cast("long")).alias("n_long"),
-        F.max(F.length(body)).cast("int").alias("max_chars"))
+    # Per-line flags are computed where lines are read; only they, not the
+    # text, travel through the de-duplicating shuffle.
+    flags = OL.distinct_lines(OL.latest_lines(raw).select(
+        "source_file", "line_no",
+        F.col("value").endswith("\r").cast("long").alias("crlf"),
+        body.endswith(" ").cast("long").alias("trailing"),
+        body.contains("\t").cast("long").alias("tab"),
+        body.rlike("[^\\x00-\\x7F]").cast("long").alias("non_ascii"),
+        F.length(body).alias("chars")))
+    return flags.groupBy("source_file").agg(
+        F.sum("crlf").alias("n_crlf"), F.sum("trailing").alias("n_trailing_space"),
+        F.sum("tab").alias("n_tab"), F.sum("non_ascii").alias("n_non_ascii"),
+        F.sum((F.col("chars") > long_line).cast("long")).alias("n_long"),
+        F.max("chars").cast("int").alias("max_chars"))
 
 
 ENCODING_ANOMALIES_SQL = with_lines("""
@@ -132,10 +138,14 @@ FROM log_lines GROUP BY 1, 2 HAVING count(*) > count(DISTINCT line_no)
 
 
 def file_version_changes(spark: SparkSession, base_dir: str) -> DataFrame:
-    """For files written more than once, compare the earliest and latest versions."""
+    """For files written more than once, compare the earliest and latest versions.
+
+    Version sizes come from line identities alone; line text is read only
+    for the files that have two or more versions.
+    """
     raw = tables.log_lines(spark, base_dir)
-    rows = raw.select("source_file", "file_modified_at", "line_no", "value").distinct()
-    versions = rows.groupBy("source_file", "file_modified_at").agg(
+    ids = raw.select("source_file", "file_modified_at", "line_no").distinct()
+    versions = ids.groupBy("source_file", "file_modified_at").agg(
         F.count(F.lit(1)).alias("_lines"))
     files = versions.groupBy("source_file").agg(
         F.count(F.lit(1)).cast("int").alias("n_versions"),
@@ -144,13 +154,16 @@ def file_version_changes(spark: SparkSession, base_dir: str) -> DataFrame:
         F.min_by("_lines", "file_modified_at").alias("first_lines"),
         F.max_by("_lines", "file_modified_at").alias("last_lines"),
     ).where(F.col("n_versions") >= 2)
-    first = rows.join(files.select("source_file", F.col("first_modified").alias("file_modified_at")),
-                      ["source_file", "file_modified_at"], "left_semi")
-    last = rows.join(files.select("source_file", F.col("last_modified").alias("file_modified_at")),
-                     ["source_file", "file_modified_at"], "left_semi")
-    compared = (first.select("source_file", "line_no", F.col("value").alias("_old"))
-                .join(last.select("source_file", "line_no", F.col("value").alias("_new")),
-                      ["source_file", "line_no"], "left")
+    ends = files.select("source_file", "first_modified", "last_modified")
+    rows = (raw.join(ends, "source_file")
+            .where((F.col("file_modified_at") == F.col("first_modified"))
+                   | (F.col("file_modified_at") == F.col("last_modified")))
+            .select("source_file", "line_no", "value",
+                    (F.col("file_modified_at") == F.col("first_modified")).alias("_old_side"))
+            .distinct())
+    first = rows.where("_old_side").select("source_file", "line_no", F.col("value").alias("_old"))
+    last = rows.where("NOT _old_side").select("source_file", "line_no", F.col("value").alias("_new"))
+    compared = (first.join(last, ["source_file", "line_no"], "left")
                 .groupBy("source_file")
                 .agg(F.bool_and(F.coalesce(F.col("_old") == F.col("_new"), F.lit(False)))
                      .alias("prefix_kept")))
