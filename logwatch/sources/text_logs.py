@@ -13,6 +13,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.window import Window
+
+from logwatch.operators.lines import sized_side
 
 
 def _percent_decode(c: Column) -> Column:
@@ -46,11 +49,11 @@ def read_log_text(spark: SparkSession, root: str, uri_prefix: str) -> DataFrame:
         "_rid", F.monotonically_increasing_id())
     blocks = rows.groupBy("source_file", "_block").agg(
         F.min("_rid").alias("_first"), F.count(F.lit(1)).alias("_n"))
-    from pyspark.sql.window import Window
     w = Window.partitionBy("source_file").orderBy("_block").rowsBetween(
         Window.unboundedPreceding, -1)
     blocks = blocks.withColumn("_before", F.coalesce(F.sum("_n").over(w), F.lit(0)))
-    numbered = rows.join(blocks, ["source_file", "_block"])
+    # One row per file block: broadcast after measuring, so lines stay where read.
+    numbered = rows.join(sized_side(blocks, "source_file"), ["source_file", "_block"])
     return numbered.select(
         "source_file", (F.col("_before") + F.col("_rid") - F.col("_first") + 1).alias("line_no"),
         "value", "file_modified_at")

@@ -23,6 +23,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logwatch.config import work_root
 from logwatch.functions import lines as LF
 from logwatch.functions import paths as P
 from logwatch.operators import lines as OL
@@ -58,6 +59,7 @@ def _read(spark: SparkSession, root: str, name: str, schema: str) -> DataFrame:
 
 def apply_versions(spark: SparkSession, root: str, raw: DataFrame) -> dict:
     """Apply every version in `raw` (stored-lines schema) not applied before."""
+    work_root(spark)
     applied = _read(spark, root, "applied", "source_file STRING, file_modified_at TIMESTAMP")
     contrib = _read(spark, root, "contrib", "source_file STRING, log_date DATE, "
                     "clock_second STRING, level STRING, n BIGINT")
