@@ -11,6 +11,10 @@ prefix scan instead:
    summaries forward over the much smaller chunk table, and join the carry
    back on (file, chunk).
 
+The input is checkpointed to the shared work folder first: both branches
+read that one computed copy (the input is usually a narrow projection, no
+line text), and the lineage of long jobs stays short.
+
 The chunk table has one row per chunk, so even a file of billions of lines
 gives a window of only thousands of rows in step 3.
 """
@@ -23,11 +27,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from logwatch.config import work_root
+
 DEFAULT_CHUNK = 1 << 20
 
 
 def _chunked(df: DataFrame, order: str, chunk_size: int) -> DataFrame:
-    return df.withColumn("_chunk", F.floor(F.col(order) / F.lit(chunk_size)))
+    work_root(df.sparkSession)
+    df = df.withColumn("_chunk", F.floor(F.col(order) / F.lit(chunk_size))).checkpoint()
+    return df
 
 
 def running_max_before(df: DataFrame, keys: Sequence[str], order: str, value: Column | str,
@@ -39,7 +47,7 @@ def running_max_before(df: DataFrame, keys: Sequence[str], order: str, value: Co
     inner = Window.partitionBy(*keys, "_chunk").orderBy(order).rowsBetween(
         Window.unboundedPreceding, -1)
     df = df.withColumn("_within", F.max("_v").over(inner))
-    chunks = df.groupBy(*keys, "_chunk").agg(F.max("_v").alias("_cmax"))
+    chunks = df.groupBy(*keys, "_chunk").agg(F.max(F.greatest("_within", "_v")).alias("_cmax"))
     outer = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     carry = chunks.select(*keys, "_chunk", F.max("_cmax").over(outer).alias("_carry"))
     joined = df.join(carry, [*keys, "_chunk"], "left")
@@ -56,7 +64,7 @@ def running_sum(df: DataFrame, keys: Sequence[str], order: str, value: Column |
     inner = Window.partitionBy(*keys, "_chunk").orderBy(order).rowsBetween(
         Window.unboundedPreceding, 0)
     df = df.withColumn("_within", F.sum("_v").over(inner))
-    chunks = df.groupBy(*keys, "_chunk").agg(F.sum("_v").alias("_csum"))
+    chunks = df.groupBy(*keys, "_chunk").agg(F.max_by("_within", F.col(order)).alias("_csum"))
     outer = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     carry = chunks.select(*keys, "_chunk", F.sum("_csum").over(outer).alias("_carry"))
     joined = df.join(carry, [*keys, "_chunk"], "left")
@@ -73,7 +81,8 @@ def previous_value(df: DataFrame, keys: Sequence[str], order: str, value: Column
     inner = Window.partitionBy(*keys, "_chunk").orderBy(order)
     df = df.withColumn("_within", F.lag("_v").over(inner)).withColumn(
         "_first", F.row_number().over(inner) == 1)
-    chunks = df.groupBy(*keys, "_chunk").agg(F.max_by("_v", F.col(order)).alias("_clast"))
+    last = F.max_by(F.struct("_v", "_within"), F.col(order))
+    chunks = df.groupBy(*keys, "_chunk").agg(last["_v"].alias("_clast"))
     outer = Window.partitionBy(*keys).orderBy("_chunk")
     carry = chunks.select(*keys, "_chunk", F.lag("_clast").over(outer).alias("_carry"))
     joined = df.join(carry, [*keys, "_chunk"], "left")
