@@ -25,7 +25,8 @@ QUERIES = {
                  "incident_components"],
     "objects": ["validate_ingest_requests", "read_manifest_objects", "ingest_receipts",
                 "pending_objects_to_ingest", "per_request_alert_tokens", "listing_prefix_summary",
-                "upsert_object_state"],
+                "upsert_object_state", "object_events_to_manifest", "reconcile_objects",
+                "ingest_latency", "end_to_end_alerting"],
     "topics": ["publish_file_tokens", "republish_by_severity", "topic_record_quarantine",
                "topic_alert_counts", "hop_consistency", "severity_label_audit",
                "topic_partition_offsets", "topic_producer_retries", "topic_late_records"],
