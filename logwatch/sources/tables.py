@@ -5,15 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from logwatch import schemas
-from logwatch.config import table_path
+from logwatch.config import apply_required_conf, table_path
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read `<base_dir>/<name>.parquet` with the table's declared schema.
 
     Parquet pushes column selection and filters into the scan, so callers
-    only pay for the columns they use.
+    only pay for the columns they use.  The session is put on the settings
+    the jobs rely on (UTC dates and times, adaptive execution) first.
     """
+    apply_required_conf(spark)
     return spark.read.schema(schemas.TABLES[name]).parquet(table_path(base_dir, name))
 
 
