@@ -10,7 +10,6 @@ copy.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Callable
 
 import pandas as pd
@@ -18,7 +17,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from logwatch.config import new_run_dir
 from logwatch.plans import alert_counts as AC
 from logwatch.plans.reference_sql import with_lines
 from logwatch.sinks import tables as sinks
