@@ -87,3 +87,42 @@ def test_accepted_plus_quarantined_equals_input(spark):
     ok = classified.where("well_formed").count()
     bad = classified.where("reject_reason IS NOT NULL").count()
     assert ok + bad == total
+
+
+def _full_pattern_flags(df):
+    body = LF.strip_cr(F.col("value"))
+    cols = LF.parse_columns(F.col("value"))
+    in_range = ((body.substr(1, 2).cast("int") <= 23) & (body.substr(4, 2).cast("int") <= 59)
+                & (body.substr(7, 2).cast("int") <= 59))
+    return df.select("value", cols["well_formed"].alias("fast"),
+                     (body.rlike(LF.JAVA_LINE_PATTERN) & in_range).alias("full"))
+
+
+def test_position_checks_decide_like_the_full_pattern_on_stored_lines(spark):
+    for name in ("odd", "sf0.01"):
+        flags = _full_pattern_flags(tables.log_lines(spark, data_dir(name)))
+        assert flags.where(~F.col("fast").eqNullSafe(F.col("full"))).count() == 0
+
+
+def test_position_checks_decide_like_the_full_pattern_on_mutations(spark):
+    import random
+    rng = random.Random(11)
+    # Made-up valid lines, then random edits that land near the pattern's edges.
+    seeds = ["08:00:00.100 [main] WARN  app.Db$ - a - b",
+             "23:59:59.999 [pool 1] ERROR x.y - ",
+             "00:00:00.000 [] TRACE z -  two  spaces ",
+             "12:34:56.789 [w-1] INFO  a.b.C - msg]with] brackets"]
+    pieces = ["\t", " ", "]", "[", "-", " - ", "\r", " ", "\u0085", "WARN", "x", "9", ":",
+              ".", "", "INFO ", "  "]
+    lines = []
+    for _ in range(4000):
+        s = rng.choice(seeds)
+        for _ in range(rng.randint(1, 3)):
+            i = rng.randrange(len(s) + 1)
+            j = min(len(s), i + rng.randint(0, 2))
+            s = s[:i] + rng.choice(pieces) + s[j:]
+        lines.append((s,))
+    flags = _full_pattern_flags(spark.createDataFrame(lines, "value string"))
+    wrong = flags.where(~F.col("fast").eqNullSafe(F.col("full"))).collect()
+    assert wrong == []
+    assert 0 < flags.where("full").count() < len(lines)
