@@ -33,13 +33,16 @@ from logwatch.streaming import batches as B
 DEFAULT_TRIGGER = {"processingTime": "1 second"}
 
 
+# Versions per micro-batch.  The per-version arrival order inside a batch is a
+# window over one row per version, so this also bounds that window.
+MAX_FILES_PER_TRIGGER = 1000
+
+
 def stream_line_extracts(spark: SparkSession, landing: str,
-                         max_files_per_trigger: int | None = None) -> DataFrame:
+                         max_files_per_trigger: int = MAX_FILES_PER_TRIGGER) -> DataFrame:
     """Arriving extract files of stored lines, as a stream with the declared schema."""
-    reader = (spark.readStream.schema(schemas.LOG_LINES).option("recursiveFileLookup", "true"))
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(landing)
+    return (spark.readStream.schema(schemas.LOG_LINES).option("recursiveFileLookup", "true")
+            .option("maxFilesPerTrigger", max_files_per_trigger).parquet(landing))
 
 
 def _fresh_versions(df: DataFrame, processed_table: str, batch_id: int) -> tuple[DataFrame,
