@@ -194,9 +194,9 @@ def send_pending(spark: SparkSession, outbox: DataFrame, log: DataFrame, transpo
 
     attempts = todo.select("digest_id", "sender", "recipient", "subject", "headers", "html") \
         .mapInPandas(send, ATTEMPT_SCHEMA)
-    base = log.agg(F.coalesce(F.max("attempt_id"), F.lit(0)).alias("_base"))
-    numbered = attempts.crossJoin(base).select(
-        (F.col("_base") + 1 + F.monotonically_increasing_id()).alias("attempt_id"),
+    base = log.agg(F.coalesce(F.max("attempt_id"), F.lit(0))).first()[0]
+    numbered = attempts.select(
+        (F.lit(base) + 1 + F.monotonically_increasing_id()).alias("attempt_id"),
         "digest_id", "attempted_at", "status", "smtp_code", "error")
     numbered.write.mode("append").parquet(log_path)
     return spark.read.parquet(log_path)

@@ -125,16 +125,17 @@ def start_window_counts(lines: DataFrame, out_dir: str, checkpoint: str,
         if prev is not None:
             last = prev.agg(F.max("batch_id").alias("_b"))
             prev = prev.join(last, prev["batch_id"] == last["_b"]).drop("_b", "batch_id")
-        carry = (prev.where("kind = 'max'").agg(F.max("n").alias("carry"))
-                 if prev is not None else alerts.sparkSession.range(1).select(
-                     F.lit(None).cast("long").alias("carry")))
+        # The greatest event time of all earlier batches: one number.
+        carry = (prev.where("kind = 'max'").agg(F.max("n")).first()[0]
+                 if prev is not None else None)
+        carry_col = F.lit(carry).cast("long")
         per_file = alerts.groupBy("source_file", "file_modified_at").agg(F.max("t").alias("_fmax"))
         # Versions in arrival order; the window runs over one row per version.
         order = Window.orderBy("file_modified_at", "source_file").rowsBetween(
             Window.unboundedPreceding, -1)
-        marks = (per_file.withColumn("_before", F.max("_fmax").over(order)).crossJoin(carry)
-                 .select("source_file", (F.greatest("_before", "carry") - delay_ms).alias("_wm"),
-                         "_fmax", "carry"))
+        marks = (per_file.withColumn("_before", F.max("_fmax").over(order))
+                 .select("source_file", (F.greatest("_before", carry_col) - delay_ms).alias("_wm"),
+                         "_fmax"))
         tagged = alerts.join(marks.select("source_file", "_wm"), "source_file", "left")
         late = F.col("_wm").isNotNull() & (F.col("t") < F.col("_wm"))
         B.write_batch(tagged.where(late).groupBy("source_file").agg(
@@ -146,20 +147,21 @@ def start_window_counts(lines: DataFrame, out_dir: str, checkpoint: str,
                   if prev is not None else None)
         combined = partial if opened is None else partial.unionByName(opened)
         combined = combined.groupBy("window_ms", "level").agg(F.sum("n").alias("n"))
-        new_max = marks.agg(F.max("_fmax").alias("_m")).crossJoin(carry).select(
-            F.greatest("_m", "carry").alias("mx"))
-        flagged = combined.crossJoin(new_max).withColumn(
-            "_closed", F.col("mx").isNotNull() & (F.col("window_ms") + window_ms
-                                                  <= F.col("mx") - delay_ms))
+        batch_max = marks.agg(F.max("_fmax")).first()[0]
+        known = [m for m in (batch_max, carry) if m is not None]
+        mx = max(known) if known else None
+        flagged = combined.withColumn(
+            "_closed", F.lit(mx is not None) & (F.col("window_ms") + window_ms
+                                                 <= F.lit(mx if mx is not None else 0) - delay_ms))
         flagged.persist()
         B.write_batch(flagged.where("_closed").select("window_ms", "level", "n"),
                       os.path.join(out_dir, "closed"), batch_id)
         new_state = (flagged.where("NOT _closed").select(F.lit("open").alias("kind"), "window_ms",
                                                          "level", "n")
-                     .unionByName(new_max.select(F.lit("max").alias("kind"),
-                                                 F.lit(None).cast("long").alias("window_ms"),
-                                                 F.lit(None).cast("string").alias("level"),
-                                                 F.col("mx").alias("n"))))
+                     .unionByName(spark.range(1).select(F.lit("max").alias("kind"),
+                                                        F.lit(None).cast("long").alias("window_ms"),
+                                                        F.lit(None).cast("string").alias("level"),
+                                                        F.lit(mx).cast("long").alias("n"))))
         B.write_batch(new_state, state, batch_id)
         B.write_batch(versions.select("source_file"), processed, batch_id)
         flagged.unpersist()
