@@ -108,7 +108,7 @@ def is_continuation(value: Column) -> Column:
 
 
 def positional_tokens(value: Column) -> dict[str, Column]:
-    """The original positional reading of a line.
+    """The positional reading of a line, by whitespace-separated words.
 
     Drop one trailing CR and then trailing spaces, split on each single space
     keeping empty tokens, and take tokens 0 and 2.  `n_tokens` lets callers

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from logwatch.operators import lines as OL
 from logwatch.operators import sequences as SQ
 from logwatch.operators.graph import connected_components
-from logwatch.plans.reference_sql import with_lines
+from logwatch.plans.duckdb_sql import with_lines
 from logwatch.sources import tables
 
 HOUR_MS = 3_600_000

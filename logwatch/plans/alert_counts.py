@@ -14,7 +14,7 @@ from pyspark.sql.window import Window
 
 from logwatch.functions import lines as LF
 from logwatch.operators import lines as OL
-from logwatch.plans.reference_sql import with_lines
+from logwatch.plans.duckdb_sql import with_lines
 from logwatch.sources import tables
 
 
@@ -61,7 +61,7 @@ FROM wf WHERE level IN ('WARN', 'ERROR') GROUP BY 1, 2, 3
 
 
 def positional_warn_tokens(raw: DataFrame) -> DataFrame:
-    """Lines read the original positional way: token = second + third word.
+    """Lines read positionally: token = first eight characters of word 0 + word 2.
 
     Returns one row per stored line with `token`, `keep` (third word starts
     with WARN) and `skip_reason` for lines too short to read.
@@ -78,8 +78,8 @@ def positional_warn_tokens(raw: DataFrame) -> DataFrame:
         t["tok2"].startswith("WARN").alias("keep"))
 
 
-def reference_warn_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The original alert count: `token:count` per positional WARN token."""
+def positional_warn_token_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The positional alert count: `token:count` per WARN token, seconds of all days merged."""
     tokens = positional_warn_tokens(tables.log_lines(spark, base_dir))
     counts = (tokens.where(F.col("skip_reason").isNull() & F.col("keep"))
               .groupBy("token").agg(F.count(F.lit(1)).alias("n")))
@@ -94,7 +94,7 @@ def skipped_positional_lines(spark: SparkSession, base_dir: str) -> DataFrame:
         "source_file", "line_no", "skip_reason")
 
 
-REFERENCE_WARN_TOKENS_SQL = r"""
+POSITIONAL_WARN_TOKEN_COUNTS_SQL = r"""
 WITH v AS (SELECT source_file, max(file_modified_at) AS file_modified_at FROM log_lines GROUP BY 1),
 r AS (SELECT DISTINCT l.source_file, l.line_no, l.value FROM log_lines l JOIN v USING (source_file, file_modified_at)),
 t AS (SELECT string_split(rtrim(CASE WHEN suffix(value, chr(13)) THEN left(value, length(value) - 1) ELSE value END, ' '), ' ') AS tok FROM r),

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from logwatch.plans import alert_counts as AC
-from logwatch.plans.reference_sql import with_lines
+from logwatch.plans.duckdb_sql import with_lines
 from logwatch.sinks import tables as sinks
 from logwatch.sources import tables
 

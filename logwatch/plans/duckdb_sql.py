@@ -1,4 +1,4 @@
-"""Shared pieces of the DuckDB reference SQL that the tests compare jobs with.
+"""Shared pieces of the DuckDB statements that the tests compare jobs with.
 
 The SQL reads the stored tables registered as views under their own names
 and restates each job's definition independently of the Spark code: the

@@ -17,7 +17,7 @@ from logwatch.config import new_run_dir
 from logwatch.functions import lines as LF
 from logwatch.operators import lines as OL
 from logwatch.operators import sequences as SQ
-from logwatch.plans.reference_sql import with_lines
+from logwatch.plans.duckdb_sql import with_lines
 from logwatch.sources import tables
 
 PARSED_COLUMNS = ["source_file", "line_no", "log_date", "clock", "thread", "level", "logger",

@@ -1,6 +1,6 @@
 """The alerting pipeline's individual steps as jobs over the stored tables.
 
-The original pipeline reads a log file, splits each line on spaces, keeps
+The step-by-step alert pipeline reads a log file, splits each line on spaces, keeps
 the clock and level tokens, filters warnings, buckets the clock to the
 second, encodes `HH:mm:ssLEVEL` tokens, publishes them keyed by file,
 republishes them keyed by severity, counts equal tokens and renders

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from logwatch.functions import lines as LF
 from logwatch.operators import lines as OL
 from logwatch.operators import sequences as SQ
-from logwatch.plans.reference_sql import with_lines
+from logwatch.plans.duckdb_sql import with_lines
 from logwatch.sinks import topics as topic_sink
 from logwatch.sources import tables
 from logwatch.sources.topics import FIRST_TOPIC, SECOND_TOPIC, decoded_value, readable

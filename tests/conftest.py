@@ -87,7 +87,7 @@ def spark_rows(df, columns=None) -> list[tuple]:
 
 
 def assert_same(df, base_dir: str, sql: str):
-    """The Spark result equals the DuckDB reference as a multiset of rows."""
+    """The Spark result equals the DuckDB statement's result as a multiset of rows."""
     expected = duck_rows(base_dir, sql)
     cols = list(df.columns)
     assert list(expected.columns) == cols, (list(expected.columns), cols)

@@ -35,7 +35,7 @@ def _log(spark):
     return spark.createDataFrame(rows, LOG_LINES)
 
 
-def test_warn_tokens_as_the_original_counts_them(spark):
+def test_positional_warn_tokens(spark):
     tokens = AC.positional_warn_tokens(_log(spark)).where("skip_reason IS NULL AND keep")
     got = {r["token"]: r["n"] for r in tokens.groupBy("token").count()
            .withColumnRenamed("count", "n").collect()}

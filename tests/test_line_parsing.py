@@ -68,7 +68,7 @@ def test_positional_cut_equals_pattern_groups(spark):
 
 
 def test_positional_tokens(spark):
-    # Made-up lines read the original whitespace-split way.
+    # Made-up lines read the whitespace-split way.
     df = spark.createDataFrame([("19:03:22.100 [main] WARN  x - y",), ("a b",),
                                 ("19:03:22.100  [main] WARN",), ("19:03:22.1 [m] WARNING z   \r",)],
                                "value string")

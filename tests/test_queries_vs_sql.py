@@ -1,4 +1,4 @@
-"""Each job against its DuckDB reference statement on the small tables.
+"""Each job against its DuckDB statement of the same result on the small tables.
 
 `odd` holds nulls, repeated rows and repeated keys; `sf0.001` is the
 smallest regular scale.
@@ -13,7 +13,7 @@ import pytest
 from conftest import assert_same, data_dir
 
 QUERIES = {
-    "alert_counts": ["alert_counts_per_second", "file_alert_counts", "reference_warn_tokens",
+    "alert_counts": ["alert_counts_per_second", "file_alert_counts", "positional_warn_token_counts",
                      "alert_counts_cube", "top_loggers_by_errors", "error_rate_per_minute",
                      "alert_spike_seconds", "sliding_window_alert_counts", "thread_level_pivot",
                      "level_counts_per_file", "message_template_counts", "backfill_alert_counts"],
@@ -42,7 +42,7 @@ CASES = [(m, q) for m, names in QUERIES.items() for q in names]
 
 @pytest.mark.parametrize("module,name", CASES, ids=[q for _, q in CASES])
 @pytest.mark.parametrize("tables", ["odd", "sf0.001"])
-def test_matches_reference_sql(spark, module, name, tables):
+def test_matches_duckdb_statement(spark, module, name, tables):
     mod = importlib.import_module(f"logwatch.plans.{module}")
     base = data_dir(tables)
     assert_same(getattr(mod, name)(spark, base), base, getattr(mod, name.upper() + "_SQL"))
