@@ -93,7 +93,11 @@ def spread_small_scan(df: DataFrame) -> DataFrame:
     more splits than cores and is left as it is.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    # Spread by line identity: the de-duplication downstream is keyed by the
+    # same columns, so it needs no shuffle of its own.
+    return df.repartition(cores, "source_file", "line_no")
 
 
 def latest_lines(raw: DataFrame) -> DataFrame:
