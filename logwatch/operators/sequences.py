@@ -89,3 +89,40 @@ def previous_value(df: DataFrame, keys: Sequence[str], order: str, value: Column
     return joined.withColumn(out, F.when(F.col("_first"), F.col("_carry"))
                              .otherwise(F.col("_within"))).drop(
         "_v", "_chunk", "_within", "_carry", "_first")
+
+
+def running_break_count(df: DataFrame, keys: Sequence[str], order: str, value: Column | str,
+                        breaks, out: str, chunk_size: int = DEFAULT_CHUNK) -> DataFrame:
+    """Add `out`: how many breaks occur at or before each row of its key.
+
+    `breaks(previous, current)` says whether a row breaks from the row before
+    it (`previous` is null for a key's first row).  One chunked pass does
+    what a previous-value scan followed by a running sum would: inside a
+    chunk the previous value is a lag; per chunk, its first and last value
+    and its inner break count are carried forward over the chunk table, so
+    the first row of each chunk knows the row before it.
+    """
+    keys = list(keys)
+    v = F.col(value) if isinstance(value, str) else value
+    df = _chunked(df.withColumn("_v", v), order, chunk_size)
+    inner = Window.partitionBy(*keys, "_chunk").orderBy(order)
+    df = (df.withColumn("_prev", F.lag("_v").over(inner))
+          .withColumn("_first", F.row_number().over(inner) == 1))
+    inner_break = F.when(~F.col("_first"), breaks(F.col("_prev"), F.col("_v")).cast("long"))
+    chunks = df.groupBy(*keys, "_chunk").agg(
+        F.min_by("_v", F.col(order)).alias("_cfirst"), F.max_by("_v", F.col(order)).alias("_clast"),
+        F.coalesce(F.sum(inner_break), F.lit(0)).alias("_cinner"))
+    over_chunks = Window.partitionBy(*keys).orderBy("_chunk")
+    first_break = F.coalesce(breaks(F.lag("_clast").over(over_chunks), F.col("_cfirst"))
+                             .cast("long"), F.lit(0))
+    chunks = chunks.withColumn("_cbreak", first_break).withColumn(
+        "_ctotal", F.col("_cinner") + F.col("_cbreak"))
+    before = F.coalesce(F.sum("_ctotal").over(
+        over_chunks.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    carry = chunks.select(*keys, "_chunk", "_cbreak", before.alias("_before"))
+    joined = df.join(carry, [*keys, "_chunk"], "left").withColumn(
+        "_b", F.when(F.col("_first"), F.col("_cbreak"))
+        .otherwise(F.coalesce(breaks(F.col("_prev"), F.col("_v")).cast("long"), F.lit(0))))
+    running = F.sum("_b").over(inner.rowsBetween(Window.unboundedPreceding, 0))
+    return joined.withColumn(out, F.col("_before") + running).drop(
+        "_v", "_chunk", "_prev", "_first", "_cbreak", "_before", "_b")

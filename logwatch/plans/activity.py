@@ -30,10 +30,10 @@ def _runs(points: DataFrame, keys: list[str], gap_ms: int) -> DataFrame:
 
     `points` has one row per (keys, _ms).  Adds `_run` (1, 2, ... per key).
     """
-    prev = SQ.previous_value(points, keys, "_ms", "_ms", "_prev", HOUR_MS)
-    starts = prev.withColumn(
-        "_start", (F.col("_prev").isNull() | (F.col("_ms") - F.col("_prev") > gap_ms)).cast("int"))
-    return SQ.running_sum(starts, keys, "_ms", "_start", "_run", HOUR_MS).drop("_start", "_prev")
+    def starts(prev, cur):
+        return prev.isNull() | (cur - prev > gap_ms)
+
+    return SQ.running_break_count(points, keys, "_ms", "_ms", starts, "_run", HOUR_MS)
 
 
 def _millis() -> F.Column:

@@ -224,14 +224,15 @@ def midnight_crossing_dates(spark: SparkSession, base_dir: str,
     """Full timestamps, advancing the date each time a file's clock wraps past midnight.
 
     A wrap is a line more than 12 hours earlier than the previous well-formed
-    line.  Both the previous line and the running count of wraps are chunked
-    prefix scans.
+    line; the running count of wraps is one chunked prefix scan.
     """
     lines = _wf_with_millis(tables.log_lines(spark, base_dir))
-    prev = SQ.previous_value(lines, ["source_file"], "line_no", "t", "_prev_t", chunk_size)
-    wrapped = prev.withColumn(
-        "_wrap", F.coalesce((F.col("_prev_t") - F.col("t") > 43_200_000).cast("int"), F.lit(0)))
-    counted = SQ.running_sum(wrapped, ["source_file"], "line_no", "_wrap", "_wraps", chunk_size)
+
+    def wraps(prev, cur):
+        return prev - cur > 43_200_000
+
+    counted = SQ.running_break_count(lines, ["source_file"], "line_no", "t", wraps, "_wraps",
+                                     chunk_size)
     return counted.select(
         "source_file", "line_no",
         LF.event_time(F.col("log_date"), F.col("clock"), F.col("_wraps")).alias("event_time"),

@@ -42,3 +42,17 @@ def test_previous_value(spark):
     want = df.withColumn("p", F.lag("v").over(Window.partitionBy("k").orderBy("pos")))
     got = SQ.previous_value(df, ["k"], "pos", "v", "p", chunk_size=4)
     assert sorted(got.collect()) == sorted(want.collect())
+
+
+def test_running_break_count(spark):
+    df = _data(spark).withColumn("v", F.coalesce("v", F.lit(0)))
+
+    def breaks(prev, cur):
+        return prev.isNull() | (F.abs(cur - prev) > 30)
+
+    w = Window.partitionBy("k").orderBy("pos")
+    want = (df.withColumn("_p", F.lag("v").over(w))
+            .withColumn("b", F.sum(breaks(F.col("_p"), F.col("v")).cast("long"))
+                        .over(w.rowsBetween(Window.unboundedPreceding, 0))).drop("_p"))
+    got = SQ.running_break_count(df, ["k"], "pos", "v", breaks, "b", chunk_size=4)
+    assert sorted(got.collect()) == sorted(want.collect())
