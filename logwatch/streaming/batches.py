@@ -49,3 +49,45 @@ def latest_per_key(df: DataFrame, keys: list[str]) -> DataFrame:
     cols = [c for c in df.columns if c != "batch_id"]
     picked = df.groupBy(*keys).agg(F.max_by(F.struct(*cols), "batch_id").alias("_r"))
     return picked.select(*[F.col("_r")[c].alias(c) for c in cols])
+
+
+def _batch_ids(spark: SparkSession, table: str, prefix: str) -> list[int]:
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(table)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return []
+    out = []
+    for st in fs.listStatus(root):
+        name = st.getPath().getName()
+        if name.startswith(prefix) and fs.exists(jvm.org.apache.hadoop.fs.Path(
+                st.getPath().toString() + "/_SUCCESS")):
+            out.append(int(name[len(prefix):]))
+    return sorted(out)
+
+
+def read_compacted(spark: SparkSession, table: str, schema: str, before: int) -> DataFrame | None:
+    """Rows of all batches before `before`: the newest compaction plus later batches.
+
+    A compaction `<table>_upto/upto=N` holds every row of batches up to N, so
+    a batch reads one compacted folder and at most `every` small ones,
+    however long the stream has run.
+    """
+    upto = [n for n in _batch_ids(spark, table + "_upto", "upto=") if n < before]
+    base = upto[-1] if upto else -1
+    later = [b for b in _batch_ids(spark, table, "batch_id=") if base < b < before]
+    paths = ([os.path.join(table + "_upto", f"upto={base}")] if upto else []) + [
+        batch_path(table, b) for b in later]
+    if not paths:
+        return None
+    return spark.read.schema(schema).parquet(*paths)
+
+
+def compact(spark: SparkSession, table: str, schema: str, batch_id: int, every: int) -> None:
+    """Every `every` batches, write all rows up to `batch_id` as one compaction."""
+    if (batch_id + 1) % every:
+        return
+    rows = read_compacted(spark, table, schema, batch_id + 1)
+    if rows is not None:
+        rows.distinct().write.mode("overwrite").parquet(
+            os.path.join(table + "_upto", f"upto={batch_id}"))

@@ -32,6 +32,9 @@ from logwatch.streaming import batches as B
 
 DEFAULT_TRIGGER = {"processingTime": "1 second"}
 
+# Batches between compactions of the processed-path table.
+COMPACT_EVERY = 100
+
 
 # Versions per micro-batch.  The per-version arrival order inside a batch is a
 # window over one row per version, so this also bounds that window.
@@ -50,7 +53,7 @@ def _fresh_versions(df: DataFrame, processed_table: str, batch_id: int) -> tuple
     """(lines of new paths at their earliest version, each once; those versions)."""
     spark = df.sparkSession
     earliest = df.groupBy("source_file").agg(F.min("file_modified_at").alias("file_modified_at"))
-    seen = B.read_table(spark, processed_table, "source_file STRING", before=batch_id)
+    seen = B.read_compacted(spark, processed_table, "source_file STRING", batch_id)
     if seen is not None:
         earliest = earliest.join(seen.select("source_file"), "source_file", "left_anti")
     lines = (df.join(earliest, ["source_file", "file_modified_at"], "left_semi")
@@ -81,6 +84,7 @@ def start_new_files(lines: DataFrame, out_dir: str, checkpoint: str,
             F.sum((F.col("level") == "ERROR").cast("long")).alias("n_error"))
         B.write_batch(totals, os.path.join(out_dir, "file_totals"), batch_id)
         B.write_batch(versions.select("source_file"), processed, batch_id)
+        B.compact(df.sparkSession, processed, "source_file STRING", batch_id, COMPACT_EVERY)
         parsed.unpersist()
         df.unpersist()
 
@@ -164,6 +168,7 @@ def start_window_counts(lines: DataFrame, out_dir: str, checkpoint: str,
                                                         F.lit(mx).cast("long").alias("n"))))
         B.write_batch(new_state, state, batch_id)
         B.write_batch(versions.select("source_file"), processed, batch_id)
+        B.compact(spark, processed, "source_file STRING", batch_id, COMPACT_EVERY)
         flagged.unpersist()
         alerts.unpersist()
         df.unpersist()
