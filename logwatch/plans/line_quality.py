@@ -42,7 +42,11 @@ def ingest_log_files_job(spark: SparkSession, base_dir: str, out_dir: str) -> di
     lines = classified_lines(raw).withColumn(
         "outcome", F.when(F.col("well_formed"), F.lit("parsed")).otherwise(F.lit("quarantine")))
     staged = os.path.join(out_dir, "staged")
+    # Rebalancing by the partition columns lets adaptive execution size the
+    # files of each date (splitting a large date, merging small ones) instead
+    # of every task writing a small file into every date.
     (lines.select(*PARSED_COLUMNS, "value", "reject_reason", "outcome")
+     .hint("rebalance", "outcome", "log_date")
      .write.mode("overwrite").partitionBy("outcome", "log_date").parquet(staged))
     parsed = spark.read.parquet(os.path.join(staged, "outcome=parsed"))
     quarantine = spark.read.parquet(os.path.join(staged, "outcome=quarantine"))

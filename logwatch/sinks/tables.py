@@ -27,12 +27,17 @@ def write_json_records(df: DataFrame, path: str) -> None:
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_cols: list[str]) -> None:
-    """Replace only the partitions present in `df`; other partitions stay as they are."""
+    """Replace only the partitions present in `df`; other partitions stay as they are.
+
+    Rows are rebalanced by the partition columns first, so each partition
+    gets a few well-sized files rather than one small file per task.
+    """
     spark = df.sparkSession
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
-        df.write.mode("overwrite").partitionBy(*partition_cols).parquet(path)
+        (df.hint("rebalance", *partition_cols).write.mode("overwrite")
+         .partitionBy(*partition_cols).parquet(path))
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
 
