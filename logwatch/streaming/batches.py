@@ -51,7 +51,7 @@ def latest_per_key(df: DataFrame, keys: list[str]) -> DataFrame:
     return picked.select(*[F.col("_r")[c].alias(c) for c in cols])
 
 
-def _batch_ids(spark: SparkSession, table: str, prefix: str) -> list[int]:
+def batch_ids(spark: SparkSession, table: str, prefix: str) -> list[int]:
     jvm = spark.sparkContext._jvm
     root = jvm.org.apache.hadoop.fs.Path(table)
     fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -73,9 +73,9 @@ def read_compacted(spark: SparkSession, table: str, schema: str, before: int) ->
     a batch reads one compacted folder and at most `every` small ones,
     however long the stream has run.
     """
-    upto = [n for n in _batch_ids(spark, table + "_upto", "upto=") if n < before]
+    upto = [n for n in batch_ids(spark, table + "_upto", "upto=") if n < before]
     base = upto[-1] if upto else -1
-    later = [b for b in _batch_ids(spark, table, "batch_id=") if base < b < before]
+    later = [b for b in batch_ids(spark, table, "batch_id=") if base < b < before]
     paths = ([os.path.join(table + "_upto", f"upto={base}")] if upto else []) + [
         batch_path(table, b) for b in later]
     if not paths:
@@ -91,3 +91,12 @@ def compact(spark: SparkSession, table: str, schema: str, batch_id: int, every:
     if rows is not None:
         rows.distinct().write.mode("overwrite").parquet(
             os.path.join(table + "_upto", f"upto={batch_id}"))
+
+
+def read_latest_before(spark: SparkSession, table: str, schema: str,
+                       before: int) -> DataFrame | None:
+    """The rows of the newest batch of `table` before `before` (state carried forward)."""
+    ids = [b for b in batch_ids(spark, table, "batch_id=") if b < before]
+    if not ids:
+        return None
+    return spark.read.schema(schema).parquet(batch_path(table, ids[-1]))

@@ -125,10 +125,7 @@ def start_window_counts(lines: DataFrame, out_dir: str, checkpoint: str,
             "source_file", "file_modified_at", "level",
             F.unix_millis(LF.event_time(F.col("log_date"), F.col("clock"))).alias("t"))
         alerts.persist()
-        prev = B.read_table(spark, state, _STATE_SCHEMA, before=batch_id)
-        if prev is not None:
-            last = prev.agg(F.max("batch_id").alias("_b"))
-            prev = prev.join(last, prev["batch_id"] == last["_b"]).drop("_b", "batch_id")
+        prev = B.read_latest_before(spark, state, _STATE_SCHEMA, batch_id)
         # The greatest event time of all earlier batches: one number.
         carry = (prev.where("kind = 'max'").agg(F.max("n")).first()[0]
                  if prev is not None else None)
@@ -179,13 +176,13 @@ def start_window_counts(lines: DataFrame, out_dir: str, checkpoint: str,
 
 def finish_window_counts(spark: SparkSession, out_dir: str) -> None:
     """Close every window still open once the stream has ended."""
-    prev = B.read_table(spark, os.path.join(out_dir, "state"), _STATE_SCHEMA)
-    if prev is None:
+    state = os.path.join(out_dir, "state")
+    ids = B.batch_ids(spark, state, "batch_id=")
+    if not ids:
         return
-    last = prev.agg(F.max("batch_id")).first()[0]
-    still_open = prev.where((F.col("batch_id") == last) & (F.col("kind") == "open")).select(
-        "window_ms", "level", "n")
-    B.write_batch(still_open, os.path.join(out_dir, "closed"), last + 1)
+    still_open = (B.read_latest_before(spark, state, _STATE_SCHEMA, ids[-1] + 1)
+                  .where(F.col("kind") == "open").select("window_ms", "level", "n"))
+    B.write_batch(still_open, os.path.join(out_dir, "closed"), ids[-1] + 1)
 
 
 def window_counts_result(spark: SparkSession, out_dir: str) -> DataFrame:
