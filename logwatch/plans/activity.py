@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logwatch.config import work_root
 from logwatch.operators import lines as OL
 from logwatch.operators import sequences as SQ
 from logwatch.operators.graph import connected_components
@@ -73,7 +74,10 @@ def error_bursts(spark: SparkSession, base_dir: str, gap_s: int = 5,
     """
     lines = OL.well_formed_lines(tables.log_lines(spark, base_dir), ["app", "host", _millis()],
                                  levels=["ERROR"])
-    per_host = lines.groupBy("app", "host", "_ms").agg(F.count(F.lit(1)).alias("_n"))
+    # Used by three branches: computed once into the shared folder (it is small,
+    # one row per app, host and millisecond with ERROR lines).
+    work_root(spark)
+    per_host = lines.groupBy("app", "host", "_ms").agg(F.count(F.lit(1)).alias("_n")).checkpoint()
     points = per_host.groupBy("app", "_ms").agg(F.sum("_n").alias("_n"))
     runs = _runs(points, ["app"], gap_s * 1000).select("app", "_ms", "_run")
     tagged = per_host.join(runs, ["app", "_ms"], "inner")
@@ -140,6 +144,8 @@ def incident_components(spark: SparkSession, base_dir: str, min_errors: int = 5)
            .agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= min_errors)
            .select(F.concat_ws("/", "app", "host").alias("node"),
                    F.concat_ws(" ", F.col("log_date").cast("string"), "clock_second").alias("group")))
+    work_root(spark)
+    hot = hot.checkpoint()
     shared = (hot.groupBy("group").agg(F.count(F.lit(1)).alias("_k"))
               .where(F.col("_k") >= 2).select("group"))
     edges = hot.join(shared, "group", "left_semi")

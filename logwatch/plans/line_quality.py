@@ -274,7 +274,8 @@ def stack_trace_events(spark: SparkSession, base_dir: str,
                       .alias("_f")))
     per_anchor = frames.groupBy("source_file", "line_no").agg(
         F.count(F.lit(1)).cast("int").alias("n_frames"), F.min("_f").alias("_first"))
-    errors = lines.where(F.col("well_formed") & (F.col("level") == "ERROR")).select(
+    # From the scan's checkpointed rows, so the lines are not parsed again.
+    errors = scanned.where(F.col("well_formed") & (F.col("level") == "ERROR")).select(
         "source_file", "line_no")
     first_frame = F.regexp_replace(LF.strip_cr(F.col("_first.frame")), "^\t", "")
     return errors.join(per_anchor, ["source_file", "line_no"], "inner").select(
