@@ -66,16 +66,17 @@ def positional_warn_tokens(raw: DataFrame) -> DataFrame:
     Returns one row per stored line with `token`, `keep` (third word starts
     with WARN) and `skip_reason` for lines too short to read.
     """
-    lines = OL.distinct_lines(OL.latest_lines(raw).select("source_file", "line_no", "value"))
     t = LF.positional_tokens(F.col("value"))
     skip = (F.when(t["n_tokens"] < 3, F.lit("fewer_than_3_tokens"))
             .when(F.length(t["tok0"]) < 8, F.lit("short_time"))
             .when(F.length(t["tok2"]) < 4, F.lit("short_level")))
-    return lines.select(
+    # Tokens are cut where lines are read; only they travel through the
+    # de-duplicating shuffle, not the line text.
+    return OL.distinct_lines(OL.latest_lines(raw).select(
         "source_file", "line_no",
         skip.alias("skip_reason"),
         F.concat(t["tok0"].substr(1, 8), t["tok2"]).alias("token"),
-        t["tok2"].startswith("WARN").alias("keep"))
+        t["tok2"].startswith("WARN").alias("keep")))
 
 
 def positional_warn_token_counts(spark: SparkSession, base_dir: str) -> DataFrame:

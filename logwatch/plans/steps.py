@@ -26,10 +26,10 @@ from logwatch.sources.topics import FIRST_TOPIC, decoded_value, readable
 
 def _positional(spark: SparkSession, base_dir: str) -> DataFrame:
     raw = tables.log_lines(spark, base_dir)
-    lines = OL.distinct_lines(OL.latest_lines(raw).select("source_file", "line_no", "value"))
     t = LF.positional_tokens(F.col("value"))
-    return lines.select("source_file", "line_no", t["n_tokens"].alias("n_tokens"),
-                        t["tok0"].alias("time"), t["tok2"].alias("level"))
+    return OL.distinct_lines(OL.latest_lines(raw).select(
+        "source_file", "line_no", t["n_tokens"].alias("n_tokens"),
+        t["tok0"].alias("time"), t["tok2"].alias("level")))
 
 
 def extract_time_level(spark: SparkSession, base_dir: str) -> DataFrame:
