@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logwatch.config import new_run_dir
+from logwatch.config import new_run_dir, work_root
 from logwatch.functions import lines as LF
 from logwatch.operators import lines as OL
 from logwatch.operators import sequences as SQ
@@ -318,6 +318,9 @@ def join_buckets(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     lines = OL.well_formed_lines(tables.log_lines(spark, base_dir),
                                  ["source_file", "line_no", OL.clock_second_col(), "level"])
+    # Both sides come from the same narrow lines: computed once into the shared folder.
+    work_root(spark)
+    lines = lines.checkpoint()
     seconds = lines.select("source_file", "clock_second").distinct()
     return lines.join(seconds, ["source_file", "clock_second"], "inner").select(
         "source_file", "line_no", "clock_second", "level")
