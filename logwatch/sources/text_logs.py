@@ -60,16 +60,16 @@ def read_log_text(spark: SparkSession, root: str, uri_prefix: str) -> DataFrame:
 
 
 def stream_log_text(spark: SparkSession, root: str, uri_prefix: str,
-                    max_files_per_trigger: int | None = None) -> DataFrame:
-    """New files under `root` as a stream of `source_file, file_modified_at, value`.
+                    max_files_per_trigger: int = 1000, glob: str = "*.log") -> DataFrame:
+    """New log files under `root` as a stream of `source_file, file_modified_at, value`.
 
     Each path is picked up once (the file source remembers the paths it has
-    read in its checkpoint), oldest modification time first.
+    read in its checkpoint), oldest modification time first.  Only names
+    matching `glob` are read, which skips markers and partial uploads.
     """
     reader = (spark.readStream.format("text").option("lineSep", "\n")
-              .option("recursiveFileLookup", "true"))
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+              .option("recursiveFileLookup", "true").option("pathGlobFilter", glob)
+              .option("maxFilesPerTrigger", max_files_per_trigger))
     return _with_source(reader.load(root), root, uri_prefix).drop("_block")
 
 

@@ -56,14 +56,22 @@ def _fresh_versions(df: DataFrame, processed_table: str, batch_id: int) -> tuple
     seen = B.read_compacted(spark, processed_table, "source_file STRING", batch_id)
     if seen is not None:
         earliest = earliest.join(seen.select("source_file"), "source_file", "left_anti")
-    lines = (df.join(earliest, ["source_file", "file_modified_at"], "left_semi")
-             .select("source_file", "line_no", "value", "file_modified_at").distinct())
+    lines = df.join(earliest, ["source_file", "file_modified_at"], "left_semi")
+    if "line_no" in df.columns:
+        # Stored extracts may hold a line twice; text files hold each line once.
+        lines = lines.select("source_file", "line_no", "value", "file_modified_at").distinct()
     return lines, earliest
 
 
 def start_new_files(lines: DataFrame, out_dir: str, checkpoint: str,
                     trigger: dict | None = None) -> StreamingQuery:
-    """Process each newly arrived file once: parsed lines, quarantine and per-file totals."""
+    """Process each newly arrived file once: parsed lines, quarantine and per-file totals.
+
+    `lines` is a stream of stored-line extracts (`stream_line_extracts`) or of
+    text files (`logwatch.sources.text_logs.stream_log_text`); text lines
+    have no stored line number, so parsed and quarantined text lines carry
+    none either.
+    """
     processed = os.path.join(out_dir, "processed")
 
     def per_batch(df: DataFrame, batch_id: int) -> None:
@@ -71,12 +79,12 @@ def start_new_files(lines: DataFrame, out_dir: str, checkpoint: str,
         fresh, versions = _fresh_versions(df, processed, batch_id)
         parsed = OL.with_parsed(fresh.withColumn("log_date", P.log_date_of(F.col("source_file"))))
         parsed.persist()
+        ids = ["source_file", "line_no"] if "line_no" in parsed.columns else ["source_file"]
         B.write_batch(parsed.where("well_formed").select(
-            "source_file", "line_no", "log_date", "clock", "thread", "level", "logger", "message"),
+            *ids, "log_date", "clock", "thread", "level", "logger", "message"),
             os.path.join(out_dir, "parsed"), batch_id)
-        B.write_batch(parsed.where("NOT well_formed").select(
-            "source_file", "line_no", "value", "reject_reason"),
-            os.path.join(out_dir, "quarantine"), batch_id)
+        B.write_batch(parsed.where("NOT well_formed").select(*ids, "value", "reject_reason"),
+                      os.path.join(out_dir, "quarantine"), batch_id)
         totals = parsed.groupBy("source_file", "file_modified_at").agg(
             F.count(F.lit(1)).alias("n_lines"),
             F.sum((~F.col("well_formed")).cast("long")).alias("n_rejected"),
