@@ -356,5 +356,5 @@ def alert_counts_job(spark: SparkSession, base_dir: str, out_dir: str) -> DataFr
               .groupBy("log_date", LF.clock_second(F.col("clock")).alias("clock_second"), "level")
               .agg(F.count(F.lit(1)).alias("n")))
     path = os.path.join(out_dir, "alert_counts")
-    counts.write.mode("overwrite").parquet(path)
+    counts.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)

@@ -47,7 +47,7 @@ def ingest_log_files_job(spark: SparkSession, base_dir: str, out_dir: str) -> di
     # of every task writing a small file into every date.
     (lines.select(*PARSED_COLUMNS, "value", "reject_reason", "outcome")
      .hint("rebalance", "outcome", "log_date")
-     .write.mode("overwrite").partitionBy("outcome", "log_date").parquet(staged))
+     .write.mode("errorifexists").partitionBy("outcome", "log_date").parquet(staged))
     parsed = spark.read.parquet(os.path.join(staged, "outcome=parsed"))
     quarantine = spark.read.parquet(os.path.join(staged, "outcome=quarantine"))
     n_in = OL.distinct_lines(OL.latest_lines(raw).select("source_file", "line_no")).count()

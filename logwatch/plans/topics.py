@@ -97,8 +97,8 @@ def topic_record_quarantine_job(spark: SparkSession, base_dir: str, out_dir: str
     records = tables.topic_records(spark, base_dir).withColumn("reason", quarantine_reason())
     paths = {"quarantine": os.path.join(out_dir, "quarantine"),
              "passed": os.path.join(out_dir, "passed")}
-    records.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(paths["quarantine"])
-    records.where(F.col("reason").isNull()).drop("reason").write.mode("overwrite").parquet(
+    records.where(F.col("reason").isNotNull()).write.mode("errorifexists").parquet(paths["quarantine"])
+    records.where(F.col("reason").isNull()).drop("reason").write.mode("errorifexists").parquet(
         paths["passed"])
     return paths
 

@@ -22,8 +22,8 @@ _SNAPSHOT = re.compile(r"^v=(\d+)$")
 
 
 def write_json_records(df: DataFrame, path: str) -> None:
-    """Write each row as one JSON object per line."""
-    df.select(F.to_json(F.struct(*df.columns)).alias("value")).write.mode("overwrite").text(path)
+    """Write each row as one JSON object per line into a new folder `path`."""
+    df.select(F.to_json(F.struct(*df.columns)).alias("value")).write.mode("errorifexists").text(path)
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_cols: list[str]) -> None:
