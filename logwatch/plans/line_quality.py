@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from logwatch.config import new_run_dir, work_root
@@ -32,28 +32,30 @@ def classified_lines(raw: DataFrame) -> DataFrame:
 
 
 def ingest_log_files_job(spark: SparkSession, base_dir: str, out_dir: str) -> dict:
-    """Write `out_dir/parsed` (by log_date) and `out_dir/quarantine` in one pass.
+    """Write `out_dir/staged/outcome=parsed` (by log_date) and `.../outcome=quarantine`.
 
     Both tables come from a single write partitioned by outcome and date, so
-    the input is read and parsed once.  Returns the row counts and whether
-    accepted plus quarantined lines equal the input lines.
+    the input is read and parsed once.  The lines entering the write are
+    counted during that same pass (an observation on the write's input) and
+    compared with the rows the two tables hold afterwards.
     """
     raw = tables.log_lines(spark, base_dir)
     lines = classified_lines(raw).withColumn(
         "outcome", F.when(F.col("well_formed"), F.lit("parsed")).otherwise(F.lit("quarantine")))
+    seen = Observation("ingest_input")
+    observed = lines.observe(seen, F.count(F.lit(1)).alias("lines"))
     staged = os.path.join(out_dir, "staged")
     # Rebalancing by the partition columns lets adaptive execution size the
     # files of each date (splitting a large date, merging small ones) instead
     # of every task writing a small file into every date.
-    (lines.select(*PARSED_COLUMNS, "value", "reject_reason", "outcome")
+    (observed.select(*PARSED_COLUMNS, "value", "reject_reason", "outcome")
      .hint("rebalance", "outcome", "log_date")
      .write.mode("errorifexists").partitionBy("outcome", "log_date").parquet(staged))
-    parsed = spark.read.parquet(os.path.join(staged, "outcome=parsed"))
-    quarantine = spark.read.parquet(os.path.join(staged, "outcome=quarantine"))
-    n_in = OL.distinct_lines(OL.latest_lines(raw).select("source_file", "line_no")).count()
-    n_ok, n_bad = parsed.count(), quarantine.count()
-    return {"parsed": os.path.join(staged, "outcome=parsed"),
-            "quarantine": os.path.join(staged, "outcome=quarantine"),
+    parsed_path = os.path.join(staged, "outcome=parsed")
+    quarantine_path = os.path.join(staged, "outcome=quarantine")
+    n_in = seen.get["lines"]
+    n_ok, n_bad = (spark.read.parquet(p).count() for p in (parsed_path, quarantine_path))
+    return {"parsed": parsed_path, "quarantine": quarantine_path,
             "input_lines": n_in, "parsed_lines": n_ok, "quarantined_lines": n_bad,
             "balanced": n_in == n_ok + n_bad}
 
