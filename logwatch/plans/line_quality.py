@@ -258,44 +258,60 @@ SELECT source_file, line_no,
 
 def stack_trace_events(spark: SparkSession, base_dir: str,
                        chunk_size: int = SQ.DEFAULT_CHUNK) -> DataFrame:
-    """Attach stack-trace continuation lines to the ERROR line they follow.
+    """Attach stack-trace continuation lines to the ERROR line they follow."""
+    return stack_traces(tables.log_lines(spark, base_dir), chunk_size)
 
-    Each continuation line finds the last line before it that is not a
-    continuation (a chunked running max); it is a frame of that line when
-    the line is a well-formed ERROR line.
+
+def stack_traces(raw: DataFrame, chunk_size: int = SQ.DEFAULT_CHUNK) -> DataFrame:
+    """One event per ERROR line with continuation lines right after it.
+
+    Lines of a file are cut into runs: a run starts at every line that is
+    not a continuation and after every missing line number, so a run is one
+    line followed by the continuation lines right after it.  Runs are
+    numbered by one chunked prefix scan; a run whose first line is a
+    well-formed ERROR line is an event, its other lines the frames.
     """
-    raw = tables.log_lines(spark, base_dir)
     lines = OL.all_latest_lines(raw, ["source_file", "line_no", "value", "well_formed", "level"])
     lines = lines.withColumn("_cont", LF.is_continuation(F.col("value")))
-    scanned = SQ.running_max_before(
+
+    def starts(prev, cur):
+        return (prev.isNull() | ~cur["cont"] | (cur["pos"] - prev["pos"] != 1))
+
+    runs = SQ.running_break_count(
         lines, ["source_file"], "line_no",
-        F.when(~F.col("_cont"), F.col("line_no")), "_anchor", chunk_size)
-    frames = (scanned.where(F.col("_cont") & F.col("_anchor").isNotNull())
-              .select("source_file", F.col("_anchor").alias("line_no"),
-                      F.struct(F.col("line_no").alias("pos"), F.col("value").alias("frame"))
-                      .alias("_f")))
-    per_anchor = frames.groupBy("source_file", "line_no").agg(
-        F.count(F.lit(1)).cast("int").alias("n_frames"), F.min("_f").alias("_first"))
-    # From the scan's checkpointed rows, so the lines are not parsed again.
-    errors = scanned.where(F.col("well_formed") & (F.col("level") == "ERROR")).select(
-        "source_file", "line_no")
-    first_frame = F.regexp_replace(LF.strip_cr(F.col("_first.frame")), "^\t", "")
-    return errors.join(per_anchor, ["source_file", "line_no"], "inner").select(
-        "source_file", "line_no", "n_frames", first_frame.alias("first_frame"))
+        F.struct(F.col("line_no").alias("pos"), F.col("_cont").alias("cont")), starts, "_run",
+        chunk_size)
+    head = F.struct(F.col("line_no"), F.col("well_formed"), F.col("level"))
+    events = runs.groupBy("source_file", "_run").agg(
+        F.min_by(head, F.col("line_no")).alias("_head"),
+        F.sum(F.col("_cont").cast("int")).alias("n_frames"),
+        F.min_by(F.when(F.col("_cont"), F.col("value")),
+                 F.when(F.col("_cont"), F.col("line_no"))).alias("_first"))
+    first_frame = F.regexp_replace(LF.strip_cr(F.col("_first")), "^\t", "")
+    return (events.where(F.col("_head.well_formed") & (F.col("_head.level") == "ERROR")
+                         & (F.col("n_frames") > 0))
+            .select("source_file", F.col("_head.line_no").alias("line_no"),
+                    F.col("n_frames").cast("int").alias("n_frames"),
+                    first_frame.alias("first_frame")))
 
 
 STACK_TRACE_EVENTS_SQL = with_lines("""
-, cls AS (SELECT source_file, line_no, body, well_formed, level,
-                (starts_with(body, chr(9)) OR starts_with(body, 'Caused by: ')) AS cont FROM classified
-          JOIN (SELECT source_file, line_no, CASE WHEN suffix(value, chr(13)) THEN left(value, length(value) - 1)
-                       ELSE value END AS body FROM latest_rows) USING (source_file, line_no)),
-anch AS (SELECT *, max(CASE WHEN NOT cont THEN line_no END) OVER (PARTITION BY source_file ORDER BY line_no
-                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS anchor FROM cls),
-fr AS (SELECT source_file, anchor AS line_no, CAST(count(*) AS INTEGER) AS n_frames,
-              arg_min(body, line_no) AS first_body FROM anch WHERE cont AND anchor IS NOT NULL GROUP BY 1, 2)
-SELECT c.source_file, c.line_no, n_frames,
+, cls AS (SELECT c.source_file, c.line_no, b.body, c.well_formed, c.level,
+                 (starts_with(b.body, chr(9)) OR starts_with(b.body, 'Caused by: ')) AS cont
+          FROM classified c JOIN bodies b USING (source_file, line_no)),
+marked AS (SELECT *, CASE WHEN NOT cont OR lag(line_no) OVER w IS NULL OR line_no - lag(line_no) OVER w <> 1
+                          THEN 1 ELSE 0 END AS st
+           FROM cls WINDOW w AS (PARTITION BY source_file ORDER BY line_no)),
+runs AS (SELECT *, sum(st) OVER (PARTITION BY source_file ORDER BY line_no
+                                 ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run FROM marked),
+ev AS (SELECT source_file, run, arg_min(line_no, line_no) AS line_no,
+              arg_min(well_formed, line_no) AS wf, arg_min(level, line_no) AS lvl,
+              count(*) FILTER (WHERE cont) AS n_frames,
+              arg_min(body, line_no) FILTER (WHERE cont) AS first_body
+       FROM runs GROUP BY 1, 2)
+SELECT source_file, line_no, CAST(n_frames AS INTEGER) AS n_frames,
        CASE WHEN starts_with(first_body, chr(9)) THEN substr(first_body, 2) ELSE first_body END AS first_frame
-FROM cls c JOIN fr USING (source_file, line_no) WHERE c.well_formed AND c.level = 'ERROR'
+FROM ev WHERE wf AND lvl = 'ERROR' AND n_frames > 0
 """)
 
 

@@ -66,3 +66,17 @@ def test_repeated_rows_and_older_versions_do_not_count(spark):
     doubled = log.unionByName(log.where("line_no % 7 = 0")).unionByName(older)
     assert sorted(AC.count_per_second(doubled).collect()) == sorted(
         AC.count_per_second(log).collect())
+
+
+def test_stack_frames_stop_at_a_missing_line(spark):
+    from logwatch.plans.line_quality import stack_traces
+    path = "s3://demo-logs/web/dt=2026-03-01/node-001/web-2.log"
+    # Made-up file: line 5 is missing, so the second run of frames is orphaned.
+    rows = [(1, "08:00:00.000 [main] ERROR app.Web - boom"), (2, "\tat a.B.c(B.java:1)\r"),
+            (3, "Caused by: java.io.IOException"), (4, "\tat d.E.f(E.java:2)"),
+            (6, "\tat g.H.i(H.java:3)"), (7, "08:00:01.000 [main] ERROR app.Web - again"),
+            (8, "08:00:02.000 [main] WARN  app.Web - no frames"), (9, "\tat x.Y.z(Y.java:4)"),
+            (10, "08:00:03.000 [main] ERROR app.Web - last"), (11, "\t... 3 more")]
+    raw = spark.createDataFrame([(path, n, v, WRITTEN) for n, v in rows], LOG_LINES)
+    got = sorted(tuple(r) for r in stack_traces(raw, chunk_size=3).collect())
+    assert got == [(path, 1, 3, "at a.B.c(B.java:1)"), (path, 10, 1, "... 3 more")]
