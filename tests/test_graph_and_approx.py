@@ -100,3 +100,12 @@ def test_sampled_preview(spark):
     assert per == {k: min(20, v) for k, v in sizes.items()}
     real = _wf(spark, ["app", "level", "source_file", "line_no", "value"])
     assert a.join(real, ["app", "level", "source_file", "line_no", "value"], "left_anti").count() == 0
+
+
+def test_components_settle_on_a_long_chain(spark):
+    # A made-up chain of 400 items, each linked to the next by its own group.
+    edges = [(f"n{i:04d}", i) for i in range(400)] + [(f"n{i + 1:04d}", i) for i in range(399)]
+    df = spark.createDataFrame(edges, "item string, grp long")
+    got = connected_components(df, "item", "grp")
+    assert got.select("component").distinct().collect()[0][0] == "n0000"
+    assert got.count() == 400
