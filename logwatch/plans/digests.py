@@ -261,7 +261,7 @@ def extract_items(digests: DataFrame) -> DataFrame:
         "digest_id", F.col("item_index").cast("int").alias("item_index"),
         F.regexp_extract("_item", ITEM_PATTERN, 1).alias("clock_second"),
         F.regexp_extract("_item", ITEM_PATTERN, 2).alias("level"),
-        F.regexp_extract("_item", ITEM_PATTERN, 3).cast("long").alias("n"))
+        F.regexp_extract("_item", ITEM_PATTERN, 3).try_cast("long").alias("n"))
 
 
 def digest_items_extract(spark: SparkSession, base_dir: str) -> DataFrame:
