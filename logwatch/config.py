@@ -23,6 +23,8 @@ REQUIRED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A JSON object that repeats a key keeps the last value, as JSON readers do.
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
