@@ -250,7 +250,7 @@ FROM d GROUP BY 1, 2
 """
 
 # An item whose count runs until the next item's clock or the end of the text.
-ITEM_PATTERN = r"(\d{2}:\d{2}:\d{2})([A-Z]+):(\d+?)(?=\d{2}:\d{2}:\d{2}[A-Z]+:\d|$)"
+ITEM_PATTERN = r"(\d{2}:\d{2}:\d{2})([A-Z]+):(\d+?)(?=\d{2}:\d{2}:\d{2}[A-Z]+:\d|\z)"
 
 
 def extract_items(digests: DataFrame) -> DataFrame:

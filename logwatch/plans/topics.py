@@ -24,8 +24,9 @@ from logwatch.sources.topics import FIRST_TOPIC, SECOND_TOPIC, decoded_value, re
 
 OFFSET_CHUNK = 1 << 20
 
-# A readable alert token: a valid clock second followed by WARN or ERROR.
-TOKEN_PATTERN = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](WARN|ERROR)$"
+# A readable alert token: a valid clock second followed by WARN or ERROR, and
+# nothing else (`\z` is the very end; `$` would also allow a final newline).
+TOKEN_PATTERN = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](WARN|ERROR)\z"
 
 
 def _topic(spark: SparkSession, base_dir: str, topic: str) -> DataFrame:
