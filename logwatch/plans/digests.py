@@ -280,3 +280,38 @@ SELECT digest_id, CAST(row_number() OVER (PARTITION BY digest_id ORDER BY ord) -
        CAST(regexp_extract(part, ':(\d+)$', 1) AS BIGINT) AS n
 FROM good
 """
+
+
+def delivery_latency(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How long each delivered digest waited: first write to first successful send.
+
+    One row per digest with a 'sent' attempt: its earliest created_at, the
+    earliest sent attempt, the delay in whole milliseconds and how many
+    attempts came before that send.
+    """
+    digests = first_writes(tables.digest_outbox(spark, base_dir)).select(
+        "digest_id", "recipient", "created_at")
+    log = tables.delivery_log(spark, base_dir)
+    first_sent = log.where(F.col("status") == "sent").groupBy("digest_id").agg(
+        F.min("attempted_at").alias("first_sent_at"))
+    before = (log.join(first_sent, "digest_id")
+              .where(F.col("attempted_at") < F.col("first_sent_at"))
+              .groupBy("digest_id").agg(F.count(F.lit(1)).alias("_before")))
+    joined = digests.join(first_sent, "digest_id").join(before, "digest_id", "left")
+    return joined.select(
+        "digest_id", "recipient", "created_at", "first_sent_at",
+        F.floor((F.unix_micros("first_sent_at") - F.unix_micros("created_at")) / 1000)
+        .cast("long").alias("latency_ms"),
+        F.coalesce("_before", F.lit(0)).cast("long").alias("failed_before"))
+
+
+DELIVERY_LATENCY_SQL = """
+WITH d AS (SELECT arg_min(o, created_at) AS r FROM digest_outbox o GROUP BY digest_id),
+s AS (SELECT digest_id, min(attempted_at) AS first_sent_at FROM delivery_log WHERE status = 'sent' GROUP BY 1),
+b AS (SELECT l.digest_id, count(*) AS n FROM delivery_log l JOIN s USING (digest_id)
+      WHERE l.attempted_at < s.first_sent_at GROUP BY 1)
+SELECT r.digest_id, r.recipient, r.created_at, s.first_sent_at,
+       CAST(floor((epoch_us(s.first_sent_at) - epoch_us(r.created_at)) / 1000) AS BIGINT) AS latency_ms,
+       CAST(coalesce(b.n, 0) AS BIGINT) AS failed_before
+FROM d JOIN s ON s.digest_id = r.digest_id LEFT JOIN b ON b.digest_id = r.digest_id
+"""

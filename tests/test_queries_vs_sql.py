@@ -34,7 +34,8 @@ QUERIES = {
               "encode_tokens", "count_tokens", "format_counts", "read_topic", "decode_records",
               "classify_severity", "group_by_severity"],
     "digests": ["render_alert_digests", "write_digest_outbox", "deliver_digests",
-                "delivery_status_report", "digest_recipient_summary", "digest_items_extract"],
+                "delivery_status_report", "digest_recipient_summary", "digest_items_extract",
+                "delivery_latency"],
 }
 
 CASES = [(m, q) for m, names in QUERIES.items() for q in names]
