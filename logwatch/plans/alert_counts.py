@@ -358,3 +358,31 @@ def alert_counts_job(spark: SparkSession, base_dir: str, out_dir: str) -> DataFr
     path = os.path.join(out_dir, "alert_counts")
     counts.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
+
+
+def new_error_templates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each app's ERROR message templates with the day they first appeared.
+
+    A template masks every run of digits as `#`.  Rows: app, template,
+    first_date, n_first_day (its ERROR lines that day) and n_total, so a
+    report can list the kinds of error that are new on a given day.
+    """
+    lines = OL.well_formed_lines(
+        tables.log_lines(spark, base_dir),
+        ["app", "log_date", F.regexp_replace(F.col("message"), "[0-9]+", "#").alias("template")],
+        levels=["ERROR"])
+    per_day = lines.groupBy("app", "template", "log_date").agg(F.count(F.lit(1)).alias("n"))
+    first = per_day.groupBy("app", "template").agg(
+        F.min_by(F.struct("log_date", "n"), "log_date").alias("_first"),
+        F.sum("n").alias("n_total"))
+    return first.select("app", "template", F.col("_first.log_date").alias("first_date"),
+                        F.col("_first.n").alias("n_first_day"), "n_total")
+
+
+NEW_ERROR_TEMPLATES_SQL = with_lines("""
+, d AS (SELECT app, regexp_replace(message, '[0-9]+', '#', 'g') AS template, log_date, count(*) AS n
+        FROM wf WHERE level = 'ERROR' GROUP BY 1, 2, 3)
+SELECT app, template, min(log_date) AS first_date, arg_min(n, log_date) AS n_first_day,
+       CAST(sum(n) AS BIGINT) AS n_total
+FROM d GROUP BY 1, 2
+""")

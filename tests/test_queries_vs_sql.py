@@ -16,7 +16,8 @@ QUERIES = {
     "alert_counts": ["alert_counts_per_second", "file_alert_counts", "positional_warn_token_counts",
                      "alert_counts_cube", "top_loggers_by_errors", "error_rate_per_minute",
                      "alert_spike_seconds", "sliding_window_alert_counts", "thread_level_pivot",
-                     "level_counts_per_file", "message_template_counts", "backfill_alert_counts"],
+                     "level_counts_per_file", "message_template_counts", "backfill_alert_counts",
+                     "new_error_templates"],
     "line_quality": ["ingest_log_files", "quarantine_report", "encoding_anomalies",
                      "duplicate_lines_report", "file_version_changes", "late_lines_report",
                      "midnight_crossing_dates", "stack_trace_events", "distinct_seconds",
