@@ -41,14 +41,18 @@ def file_versions(raw: DataFrame) -> DataFrame:
                          *[c.alias(n) for n, c in attrs.items()])
 
 
-# Bytes a broadcast per-file table may hold unless the session sets a larger
-# `spark.sql.autoBroadcastJoinThreshold`.
+# Bytes a measured side may hold to be broadcast, unless the session sets
+# `logwatch.broadcastLimitBytes` or a larger `spark.sql.autoBroadcastJoinThreshold`.
 BROADCAST_LIMIT = 64 << 20
+BROADCAST_LIMIT_CONF = "logwatch.broadcastLimitBytes"
 # Bytes per per-file row besides the path: timestamp, date, app, host, bucket.
 FILE_ROW_OVERHEAD = 96
 
 
 def broadcast_limit(spark) -> int:
+    own = spark.conf.get(BROADCAST_LIMIT_CONF, None)
+    if own:
+        return int(own)
     conf = spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760")
     try:
         configured = int(conf.rstrip("bB"))

@@ -52,3 +52,14 @@ def test_prefix_scans_match_plain_windows(spark, data, chunk):
                           .over(w.rowsBetween(Window.unboundedPreceding, 0))).drop("_p"))
     got_b = SQ.running_break_count(filled, ["k"], "pos", "v", breaks, "b", chunk_size=chunk)
     assert sorted(got_b.collect()) == sorted(want_b.collect())
+
+
+def test_results_do_not_depend_on_broadcasting(spark):
+    raw = tables.log_lines(spark, data_dir("odd"))
+    broadcast = sorted(AC.count_per_second(raw).collect())
+    spark.conf.set(OL.BROADCAST_LIMIT_CONF, "0")
+    try:
+        shuffled = sorted(AC.count_per_second(raw).collect())
+    finally:
+        spark.conf.unset(OL.BROADCAST_LIMIT_CONF)
+    assert shuffled == broadcast
