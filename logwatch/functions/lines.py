@@ -32,7 +32,7 @@ def strip_cr(c: Column) -> Column:
 
 
 def _int_at(c: Column, pos: int) -> Column:
-    return c.substr(pos, 2).cast("int")
+    return c.substr(pos, 2).try_cast("int")
 
 
 def parse_columns(value: Column, guard: bool = True) -> dict[str, Column]:

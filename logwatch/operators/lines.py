@@ -8,8 +8,7 @@ once.  The plan for that is:
    partial aggregate makes this shuffle tiny) and derive the file's bucket,
    app, host and date there, once per file instead of once per line;
 2. inner-join the lines to that per-file table on both columns.  The
-   per-file table is measured first (rows and key bytes, one small job over
-   its persisted copy); it is broadcast only when that size is below the
+   per-file table is written out and measured first (rows and key bytes); it is broadcast only when that size is below the
    broadcast limit, so the lines are joined where they are read and never
    shuffled.  Above the limit the join is a sort-merge join whose hot-file
    partitions are split by adaptive skew handling;
@@ -25,8 +24,8 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.storagelevel import StorageLevel
 
+from logwatch.config import work_root
 from logwatch.functions import lines as LF
 from logwatch.functions import paths as P
 
@@ -58,59 +57,36 @@ def broadcast_limit(spark) -> int:
         configured = int(conf.rstrip("bB"))
     except ValueError:
         configured = 0
+    if configured < 0:  # the session broadcasts nothing
+        return -1
     return max(configured, BROADCAST_LIMIT)
 
 
-# Measured small sides stay cached for the jobs built on them; only this many
-# of the most recent ones are kept, and a job whose cache was released just
-# recomputes its side.
-_CACHED_SIDES: list[DataFrame] = []
-KEEP_CACHED_SIDES = 4
-
-
 def sized_side(df: DataFrame, key_col: str, limit: int | None = None) -> DataFrame:
-    """`df` with a broadcast hint when its measured size is below `limit`.
+    """A written copy of `df`, with a broadcast hint when its measured size is below `limit`.
 
     The size is counted, not estimated: rows times a fixed overhead plus the
-    bytes of `key_col`.  `df` is persisted so the count and the join share
-    one computation.  Above the limit it is released again and returned
-    without a hint, to join by shuffle.
+    bytes of `key_col`.  The copy is made anew for each job, so files that
+    arrived since the last one are seen; the count and the join share it.
+    Above the limit it has no hint and joins by shuffle.
     """
     limit = broadcast_limit(df.sparkSession) if limit is None else limit
-    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    work_root(df.sparkSession)
+    df = df.checkpoint()
     size = df.agg(F.count(F.lit(1)).alias("rows"),
                   F.coalesce(F.sum(F.length(key_col)), F.lit(0)).alias("chars")).first()
     if size["rows"] * FILE_ROW_OVERHEAD + 4 * size["chars"] > limit:
-        df.unpersist()
         return df
-    _CACHED_SIDES.append(df)
-    while len(_CACHED_SIDES) > KEEP_CACHED_SIDES:
-        _CACHED_SIDES.pop(0).unpersist()
     return F.broadcast(df)
 
 
-def spread_small_scan(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the cluster has cores.
-
-    Parsing runs where lines are read, so a table stored as a few large row
-    groups would be parsed by a few tasks.  A scan of large data has far
-    more splits than cores and is left as it is.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    # Spread by line identity: the de-duplication downstream is keyed by the
-    # same columns, so it needs no shuffle of its own.
-    return df.repartition(cores, "source_file", "line_no")
-
-
 def latest_lines(raw: DataFrame) -> DataFrame:
     """Rows of each file's latest version, with the file's attributes.
 
     Repeated rows are still present; see `distinct_lines`.
     """
     versions = sized_side(file_versions(raw), "source_file")
-    return spread_small_scan(raw).join(versions, ["source_file", "file_modified_at"], "inner")
+    return raw.join(versions, ["source_file", "file_modified_at"], "inner")
 
 
 def with_parsed(df: DataFrame, value: str = "value") -> DataFrame:

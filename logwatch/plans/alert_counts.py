@@ -260,7 +260,7 @@ def level_counts_per_file(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per file: all lines, rejected lines and well-formed lines of each level."""
     lines = OL.all_latest_lines(tables.log_lines(spark, base_dir),
                                 ["source_file", "log_date", "app", "host", "level", "well_formed"])
-    counts = [F.sum((F.col("level") == lvl).cast("long")).alias("n_" + lvl.lower())
+    counts = [F.count_if(F.col("level") == lvl).alias("n_" + lvl.lower())
               for lvl in LF.LEVELS]
     return lines.groupBy("source_file", "log_date", "app", "host").agg(
         F.count(F.lit(1)).alias("n_lines"),
@@ -346,12 +346,12 @@ def alert_counts_job(spark: SparkSession, base_dir: str, out_dir: str) -> DataFr
     """
     import os
 
-    from logwatch.plans.line_quality import ingest_log_files_job
+    from logwatch.plans.line_quality import ingest_log_files_job, staged_lines
 
     ingest = ingest_log_files_job(spark, base_dir, os.path.join(out_dir, "ingest"))
     if not ingest["balanced"]:
         raise RuntimeError(f"ingest lost lines: {ingest}")
-    parsed = spark.read.parquet(ingest["parsed"])
+    parsed = staged_lines(spark, ingest["staged"], "parsed")
     counts = (parsed.where(F.col("level").isin(*LF.ALERT_LEVELS))
               .groupBy("log_date", LF.clock_second(F.col("clock")).alias("clock_second"), "level")
               .agg(F.count(F.lit(1)).alias("n")))

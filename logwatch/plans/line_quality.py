@@ -31,6 +31,17 @@ def classified_lines(raw: DataFrame) -> DataFrame:
                                      "well_formed", "reject_reason"])
 
 
+STAGED_SCHEMA = ("source_file STRING, line_no BIGINT, clock STRING, thread STRING, level STRING, "
+                 "logger STRING, message STRING, value STRING, reject_reason STRING, "
+                 "outcome STRING, log_date DATE")
+
+
+def staged_lines(spark: SparkSession, staged: str, outcome: str) -> DataFrame:
+    """Lines of a staged write with this outcome (`parsed` or `quarantine`), which may be none."""
+    return (spark.read.schema(STAGED_SCHEMA).parquet(staged)
+            .where(F.col("outcome") == outcome).drop("outcome"))
+
+
 def ingest_log_files_job(spark: SparkSession, base_dir: str, out_dir: str) -> dict:
     """Write `out_dir/staged/outcome=parsed` (by log_date) and `.../outcome=quarantine`.
 
@@ -51,11 +62,9 @@ def ingest_log_files_job(spark: SparkSession, base_dir: str, out_dir: str) -> di
     (observed.select(*PARSED_COLUMNS, "value", "reject_reason", "outcome")
      .hint("rebalance", "outcome", "log_date")
      .write.mode("errorifexists").partitionBy("outcome", "log_date").parquet(staged))
-    parsed_path = os.path.join(staged, "outcome=parsed")
-    quarantine_path = os.path.join(staged, "outcome=quarantine")
     n_in = seen.get["lines"]
-    n_ok, n_bad = (spark.read.parquet(p).count() for p in (parsed_path, quarantine_path))
-    return {"parsed": parsed_path, "quarantine": quarantine_path,
+    n_ok, n_bad = (staged_lines(spark, staged, o).count() for o in ("parsed", "quarantine"))
+    return {"staged": staged,
             "input_lines": n_in, "parsed_lines": n_ok, "quarantined_lines": n_bad,
             "balanced": n_in == n_ok + n_bad}
 
@@ -65,7 +74,7 @@ def ingest_log_files(spark: SparkSession, base_dir: str) -> DataFrame:
     result = ingest_log_files_job(spark, base_dir, new_run_dir(spark, "ingest"))
     if not result["balanced"]:
         raise RuntimeError(f"ingest lost lines: {result}")
-    return spark.read.parquet(result["parsed"]).select(*PARSED_COLUMNS)
+    return staged_lines(spark, result["staged"], "parsed").select(*PARSED_COLUMNS)
 
 
 INGEST_LOG_FILES_SQL = with_lines("""

@@ -48,7 +48,7 @@ def _fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
-def _snapshots(spark: SparkSession, root: str) -> list[int]:
+def _snapshots(spark: SparkSession, root: str, complete: bool = True) -> list[int]:
     fs, jpath = _fs(spark, root)
     if not fs.exists(jpath):
         return []
@@ -56,7 +56,7 @@ def _snapshots(spark: SparkSession, root: str) -> list[int]:
     for status in fs.listStatus(jpath):
         m = _SNAPSHOT.match(status.getPath().getName())
         name = status.getPath().toString()
-        if m and fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(name + "/_SUCCESS")):
+        if m and (not complete or fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(name + "/_SUCCESS"))):
             out.append(int(m.group(1)))
     return sorted(out)
 
@@ -101,6 +101,7 @@ def merge_snapshot(spark: SparkSession, root: str, wanted: DataFrame, keys: list
         updated = joined.where(differs).count() if differs is not None else 0
     if current is not None and inserted == updated == deleted == 0:
         return {"inserted": 0, "updated": 0, "deleted": 0, "snapshot": versions[-1]}
-    nxt = (versions[-1] + 1) if versions else 0
+    # A stopped merge may have left a half-written folder; its number is not used again.
+    nxt = max(_snapshots(spark, root, complete=False), default=-1) + 1
     wanted.write.mode("errorifexists").parquet(os.path.join(root, f"v={nxt}"))
     return {"inserted": inserted, "updated": updated, "deleted": deleted, "snapshot": nxt}

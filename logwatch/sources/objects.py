@@ -40,7 +40,7 @@ def _reader(root: str, uri_prefix: str, batch_lines: int):
                 uri = f"{uri_prefix}{bucket}/{key}"
                 try:
                     stream = fs.open_input_stream(path)
-                except (FileNotFoundError, OSError):
+                except FileNotFoundError:
                     continue
                 files, nums, values, n, tail = [], [], [], 0, b""
                 with stream:

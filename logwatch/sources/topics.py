@@ -22,8 +22,8 @@ def read_topic(spark: SparkSession, topic: str, path: str | None = None,
                fmt: str = "parquet", options: dict | None = None) -> DataFrame:
     """All records of `topic` as one batch."""
     if fmt == "kafka":
-        return (spark.read.format("kafka").options(**(options or {}))
-                .option("subscribe", topic).option("startingOffsets", "earliest").load())
+        return (spark.read.format("kafka").option("startingOffsets", "earliest")
+                .options(**(options or {})).option("subscribe", topic).load())
     df = spark.read.schema(schemas.TOPIC_RECORDS).format(fmt).options(**(options or {})).load(path)
     return df.where(F.col("topic") == topic)
 
@@ -31,10 +31,14 @@ def read_topic(spark: SparkSession, topic: str, path: str | None = None,
 def read_topic_stream(spark: SparkSession, topic: str, path: str | None = None,
                       fmt: str = "parquet", options: dict | None = None,
                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """`topic` as a stream; new records are picked up as they arrive."""
+    """`topic` as a stream; new records are picked up as they arrive.
+
+    A Kafka stream starts at the earliest record unless `options` says
+    otherwise (`startingOffsets`, `startingTimestamp`).
+    """
     if fmt == "kafka":
-        return (spark.readStream.format("kafka").options(**(options or {}))
-                .option("subscribe", topic).option("startingOffsets", "earliest").load())
+        return (spark.readStream.format("kafka").option("startingOffsets", "earliest")
+                .options(**(options or {})).option("subscribe", topic).load())
     reader = spark.readStream.schema(schemas.TOPIC_RECORDS).format(fmt).options(**(options or {}))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)

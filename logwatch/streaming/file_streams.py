@@ -88,8 +88,8 @@ def start_new_files(lines: DataFrame, out_dir: str, checkpoint: str,
         totals = parsed.groupBy("source_file", "file_modified_at").agg(
             F.count(F.lit(1)).alias("n_lines"),
             F.sum((~F.col("well_formed")).cast("long")).alias("n_rejected"),
-            F.sum((F.col("level") == "WARN").cast("long")).alias("n_warn"),
-            F.sum((F.col("level") == "ERROR").cast("long")).alias("n_error"))
+            F.count_if(F.col("level") == "WARN").alias("n_warn"),
+            F.count_if(F.col("level") == "ERROR").alias("n_error"))
         B.write_batch(totals, os.path.join(out_dir, "file_totals"), batch_id)
         B.write_batch(versions.select("source_file"), processed, batch_id)
         B.compact(df.sparkSession, processed, "source_file STRING", batch_id, COMPACT_EVERY)
