@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,11 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 
 
+def once_per_worker(make: Callable) -> Callable:
+    """`make` with its last result kept, so a worker's tasks share what was loaded and learned."""
+    return lru_cache(maxsize=1)(make)
+
+
 def map_slices(df: DataFrame, make: Callable[[], Callable[..., dict]], schema: str) -> DataFrame:
     """`df` mapped slice by slice, where it is read, without a shuffle.
 

@@ -71,15 +71,15 @@ def tile(item: list[int], text: list[int], least: int = SEED_WORDS) -> list[tupl
                     n += 1
                 if n >= size:
                     matches.add((n, i, j))
-        marked = False
-        for n, i, j in sorted(matches, key=lambda m: (-m[0], m[1], m[2])):
-            if all(free_item[i:i + n]) and all(free_text[j:j + n]):
-                free_item[i:i + n] = free_text[j:j + n] = [False] * n
-                tiles.append((i, j, n))
-                marked = True
-        if not marked:  # what is left of cut matches was looked at again
-            if size == least:
-                break
+        if matches:
+            longest = max(n for n, _, _ in matches)
+            for _, i, j in sorted(m for m in matches if m[0] == longest):
+                if all(free_item[i:i + longest]) and all(free_text[j:j + longest]):
+                    free_item[i:i + longest] = free_text[j:j + longest] = [False] * longest
+                    tiles.append((i, j, longest))
+        elif size == least:
+            break
+        else:
             size = max(least, size // 2)
     return tiles
 

@@ -29,13 +29,15 @@ from pyspark.sql import functions as F
 
 from logwatch.config import work_root
 from logwatch.llm.arrow import int64, map_slices, read_table
-from logwatch.llm.word_ids import WordIds
+from logwatch.llm.word_ids import word_ids
 
 CAPACITY = 4096
 END_OF_DOCUMENT = 1
 ISLAND_PIECES = 3000
 # Each island sends this many bins' lengths to others, and keeps bins this full.
 ELITES = 4
+# More sequences than an island can have; sets their numbers apart.
+BINS = 1 << 24
 GENERATIONS = 12
 POPULATION = 4
 
@@ -50,7 +52,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY,
     """
 
     def make():
-        encoder = WordIds(tokenizer_path)
+        encoder = word_ids(tokenizer_path)
         end = np.array([end_id], dtype="<u4").tobytes()
 
         def apply(ids, texts):
@@ -188,20 +190,21 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, island_pieces: int
     pieces = pieces.select("piece_row", F.monotonically_increasing_id().alias("row"))
     open_rows = pieces.select("row", F.col("piece_row.length").cast("long").alias("length"),
                               F.lit(None).cast("array<long>").alias("pattern"))
-    left, first_id, placed = pieces.count(), 0, []
+    left, islands, first_island, placed = pieces.count(), 0, 0, []
     schema = ("island long, row long, length long, bin long, offset long, kept boolean, "
               "pattern array<long>")
     while left:
-        islands = -(-left // island_pieces)
-        deal = F.pmod(F.xxhash64("row", "pattern", F.lit(first_id)), F.lit(islands))
+        # At most half as many as before: islands of very short pieces, which give up all, grow until they don't.
+        islands = min(-(-left // island_pieces), max(1, islands // 2) if islands else left)
+        deal = F.pmod(F.xxhash64("row", "pattern", F.lit(first_island)), F.lit(islands))
         done = (open_rows.withColumn("island", deal).repartition(int(min(islands, 4096)), "island")
                 .groupBy("island").applyInPandas(_island(capacity, islands == 1), schema).checkpoint())
         placed.append(done.where("kept").select(
-            "row", (F.lit(first_id) + F.col("island") * island_pieces * 4 + F.col("bin")).alias("sequence_id"),
+            "row", ((F.lit(first_island) + F.col("island")) * BINS + F.col("bin")).alias("sequence_id"),
             "offset"))
         open_rows = done.where("not kept or pattern is not null").select("row", "length", "pattern")
         left = open_rows.where("row is not null").count()
-        first_id += islands * island_pieces * 4
+        first_island += islands
     if not placed:
         return pieces.select("piece_row.*", F.lit(0).cast("long").alias("sequence_id"),
                              F.lit(0).cast("long").alias("offset"))

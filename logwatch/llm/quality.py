@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from logwatch.config import work_root
-from logwatch.llm.arrow import int64, map_slices, read_table
+from logwatch.llm.arrow import int64, map_slices, once_per_worker, read_table
 
 # Languages with a range of their own; others share their script's.
 LANGUAGES = ("de", "en", "es", "fr", "it", "ja", "nl", "pl", "pt", "ru", "zh")
@@ -81,11 +81,16 @@ class Fertility:
         return len(ids), letters / len(ids), float(self.is_byte[ids].mean()), bits / np.log2(len(ids) + 1)
 
 
+@once_per_worker
+def fertility_of(model_path: str) -> Fertility:
+    return Fertility(model_path)
+
+
 def measure_text(docs: DataFrame, model_path: str) -> DataFrame:
     """One row of counts and tokenizer figures per row of `docs(doc_id, text, lang)`."""
 
     def make():
-        fertility = Fertility(model_path)
+        fertility = fertility_of(model_path)
         scripts = {name: re.compile(pattern) for name, pattern in SCRIPTS.items()}
 
         def row(text: str, lang: str | None) -> tuple:
@@ -117,7 +122,7 @@ def judge(measured: DataFrame) -> DataFrame:
     """`measured` with `base_failed` and `kept`; ranges come from all its rows."""
     base_failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     measured = measured.withColumn("base_failed", base_failed).withColumn(
-        "size_class", F.floor(F.log2(F.greatest("n_tokens", F.lit(1)))).cast("int"))
+        "size_class", F.floor(F.log2(F.greatest("n_words", F.lit(1)))).cast("int"))
     quartiles = [F.percentile_approx(m, [0.25, 0.5, 0.75], 1000).alias(f"{m}_q") for m in METRICS]
     ranges = (measured.where(~F.col("base_failed") & (F.col("n_tokens") >= LEAST_TOKENS))
               .groupBy("band", "size_class").agg(*quartiles))

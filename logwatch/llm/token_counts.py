@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
 
-from logwatch.llm.arrow import int64, map_slices, read_table
+from logwatch.llm.arrow import int64, map_slices, once_per_worker, read_table
 
 # White space as the tokenizer's pattern sees it, and one stretch: white space, then a word.
 SPACE = "\t-\r \x85\xa0" + "".join(map(chr, (
@@ -212,6 +212,11 @@ class TokenCounter:
         return self.words(whole.head) + (whole.tokens or 0) + self.words(whole.tail)
 
 
+@once_per_worker
+def token_counter(tokenizer_path: str) -> TokenCounter:
+    return TokenCounter(tokenizer_path)
+
+
 def count_tokens(docs: DataFrame, tokenizer_path: str, limit: int = 512) -> DataFrame:
     """`doc_id, n_bytes, n_tokens, over_limit` for every row of `docs(doc_id, text)`.
 
@@ -221,7 +226,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, limit: int = 512) -> Data
     """
 
     def make():
-        counter = TokenCounter(tokenizer_path)
+        counter = token_counter(tokenizer_path)
 
         def apply(ids, texts):
             tokens = [counter.count(t) for t in texts]

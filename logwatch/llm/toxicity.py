@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logwatch.llm.arrow import int64, map_slices, read_table
+from logwatch.llm.arrow import int64, map_slices, once_per_worker, read_table
 from logwatch.llm.licenses import words_of
 
 FEATURES = 1 << 18
@@ -66,6 +66,11 @@ class Features:
         return np.unique(np.frombuffer(b"".join([self.known[w] for w in words]), dtype=np.int32))
 
 
+@once_per_worker
+def word_features() -> Features:
+    return Features()
+
+
 def grades(rows: list[np.ndarray], toxic: np.ndarray) -> np.ndarray:
     """Grades 0 to 3 of labelled rows; see the module's text."""
     in_toxic, in_others = np.zeros(FEATURES), np.zeros(FEATURES)
@@ -121,7 +126,7 @@ def train(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) ->
     sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic")
 
     def make():
-        features = Features()
+        features = word_features()
 
         def apply(texts, toxic):
             return {"toxic": int64(toxic), "features": pa.array([features(t).tobytes() for t in texts], pa.binary())}
@@ -150,7 +155,7 @@ def severity(docs: DataFrame, model: OrdinalModel) -> DataFrame:
     def make():
         weights = np.zeros(FEATURES)
         weights[list(weight_of)] = list(weight_of.values())
-        own, features = OrdinalModel(weights, thresholds), Features()
+        own, features = OrdinalModel(weights, thresholds), word_features()
 
         def apply(ids, texts):
             above = own.above(np.array([weights[features(t)].sum() for t in texts]))

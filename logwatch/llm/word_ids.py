@@ -12,6 +12,8 @@ import numpy as np
 import regex
 from tokenizers import Tokenizer
 
+from logwatch.llm.arrow import once_per_worker
+
 REMEMBERED = 600_000
 # Characters that str.split() drops but the tokenizer keeps, and the start of special tokens.
 UNSAFE = re.compile("[\x1c-\x1f]|<\\|")
@@ -51,8 +53,6 @@ class WordIds:
             start = end
 
     def learn_chunks(self, chunks: set[str]) -> None:
-        if len(self.chunks) > REMEMBERED:
-            self.chunks.clear()
         if len(self.words) > REMEMBERED:
             self.words.clear()
         split = {}
@@ -68,17 +68,19 @@ class WordIds:
     def encode(self, texts: list[str | None]) -> list[bytes]:
         split = [None if UNSAFE.search(t or "") else
                  (t.lower() if ascii_or_latin(t) else t).split() if t else [] for t in texts]
-        missing = {c for chunks in split if chunks for c in chunks if c not in self.chunks}
-        kept = {c: self.chunks[c] for chunks in split if chunks for c in chunks if c in self.chunks} \
-            if len(self.chunks) > REMEMBERED else {}
-        if missing:
-            self.learn_chunks(missing)
-            self.chunks.update(kept)
+        if len(self.chunks) > REMEMBERED:
+            self.chunks.clear()
         known = self.chunks
+        self.learn_chunks({c for c in set().union(*filter(None, split)) if c not in known})
         return [self.whole(t) if chunks is None else b"".join([known[c] for c in chunks])
                 for t, chunks in zip(texts, split, strict=True)]
 
 
+@once_per_worker
+def word_ids(tokenizer_path: str) -> WordIds:
+    return WordIds(tokenizer_path)
+
+
 def ascii_or_latin(text: str) -> bool:
     try:
         text.encode("latin-1")
