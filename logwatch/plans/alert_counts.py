@@ -18,13 +18,6 @@ from logwatch.plans.duckdb_sql import with_lines
 from logwatch.sources import tables
 
 
-def alert_lines(raw: DataFrame) -> DataFrame:
-    """Well-formed WARN and ERROR lines: log_date, clock_second, level, app, host."""
-    return OL.well_formed_lines(
-        raw, ["log_date", OL.clock_second_col(), "level", "app", "host", "source_file"],
-        levels=LF.ALERT_LEVELS)
-
-
 def count_per_second(raw: DataFrame) -> DataFrame:
     """One row per (log_date, clock_second, level) with its number of lines."""
     lines = OL.well_formed_lines(raw, ["log_date", OL.clock_second_col(), "level"],
@@ -304,7 +297,9 @@ def backfill_alert_counts_job(spark: SparkSession, base_dir: str, table: str,
     The table is partitioned by log_date and only the partitions of the
     range are replaced; other dates stay as they are, and a rerun writes the
     same files.  The date filter applies to the per-file table, so only the
-    range's files take part in the join.
+    range's files take part in the join.  Every date of the range also gets a
+    row with `n` = 0 and no second, which replaces the counts of a date that
+    lost its last alert; `backfilled_counts` leaves those rows out.
     """
     from logwatch.sinks.tables import overwrite_partitions
 
@@ -317,7 +312,16 @@ def backfill_alert_counts_job(spark: SparkSession, base_dir: str, table: str,
     counts = (OL.distinct_lines(parsed.select("source_file", "line_no", "log_date",
                                               OL.clock_second_col(), "level"))
               .groupBy("log_date", "clock_second", "level").agg(F.count(F.lit(1)).alias("n")))
-    overwrite_partitions(counts, table, ["log_date"])
+    dates = spark.range(1).select(F.explode(F.sequence(
+        F.lit(from_date).cast("date"), F.lit(to_date).cast("date"))).alias("log_date"))
+    no_alerts = dates.select("log_date", F.lit(None).cast("string").alias("clock_second"),
+                             F.lit(None).cast("string").alias("level"), F.lit(0).cast("long").alias("n"))
+    overwrite_partitions(counts.unionByName(no_alerts), table, ["log_date"])
+
+
+def backfilled_counts(spark: SparkSession, table: str) -> DataFrame:
+    """The counts stored in a table that backfills maintain."""
+    return spark.read.parquet(table).where("n > 0").select("log_date", "clock_second", "level", "n")
 
 
 def backfill_alert_counts(spark: SparkSession, base_dir: str, from_date: str = "2026-03-10",
@@ -327,7 +331,7 @@ def backfill_alert_counts(spark: SparkSession, base_dir: str, from_date: str = "
 
     table = new_run_dir(spark, "backfill")
     backfill_alert_counts_job(spark, base_dir, table, from_date, to_date)
-    return spark.read.parquet(table).select("log_date", "clock_second", "level", "n")
+    return backfilled_counts(spark, table)
 
 
 BACKFILL_ALERT_COUNTS_SQL = with_lines("""

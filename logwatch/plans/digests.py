@@ -83,11 +83,13 @@ def render_alert_digests_job(spark: SparkSession, base_dir: str, outbox_root: st
 
 
 def outbox_rows(digests: DataFrame, batch_id: int, sender: str, recipient: str,
-                created_at_col: F.Column | None = None, prefix: str = "alerts") -> DataFrame:
+                created_at_col: F.Column | None = None, prefix: str = "alerts",
+                keep: tuple[str, ...] = ()) -> DataFrame:
     """Outbox rows for rendered digests, keyed so a replay of `batch_id` overwrites.
 
     The digest id comes from the batch and the digest's date and hour, and the
     Message-ID header from the id, so both are the same on every replay.
+    `keep` names columns of `digests` to carry along.
     """
     day = F.coalesce(F.col("log_date").cast("string"), F.lit("undated"))
     digest_id = F.concat_ws("-", F.lit(prefix), F.lit(str(batch_id)), day, F.col("hour"))
@@ -100,7 +102,7 @@ def outbox_rows(digests: DataFrame, batch_id: int, sender: str, recipient: str,
         F.create_map(F.lit("Message-ID"),
                      F.concat(F.lit("<"), digest_id, F.lit(f"@{domain}>"))).alias("headers"),
         "html", (created_at_col if created_at_col is not None
-                 else F.current_timestamp()).alias("created_at"))
+                 else F.current_timestamp()).alias("created_at"), *keep)
 
 
 def first_writes(outbox: DataFrame) -> DataFrame:
@@ -170,18 +172,12 @@ ATTEMPT_SCHEMA = T.StructType([
 Transport = Callable[[dict], tuple[str, int | None, str | None]]
 
 
-def send_pending(spark: SparkSession, outbox: DataFrame, log: DataFrame, transport: Transport,
-                 log_path: str) -> DataFrame:
-    """Send every undelivered digest once and append one attempt row per send.
+def attempt_mails(mails: DataFrame, transport: Transport) -> DataFrame:
+    """Hand every mail to `transport` on the executors; one row per attempt.
 
-    Delivered digests are never selected, and a failed one stays undelivered
-    so the next run retries it.  Sending runs on the executors in Arrow
-    batches; a retried task may send a digest again, which its stable
-    Message-ID lets the receiving server recognise.
+    A retried task may send a mail again, which its stable Message-ID lets the
+    receiving server recognise.
     """
-    pending = undelivered(outbox, log).select("digest_id")
-    todo = first_writes(outbox).join(pending, "digest_id", "left_semi")
-
     def send(batches):
         for pdf in batches:
             rows = []
@@ -192,8 +188,21 @@ def send_pending(spark: SparkSession, outbox: DataFrame, log: DataFrame, transpo
                              "error": error})
             yield pd.DataFrame(rows, columns=[f.name for f in ATTEMPT_SCHEMA.fields])
 
-    attempts = todo.select("digest_id", "sender", "recipient", "subject", "headers", "html") \
-        .mapInPandas(send, ATTEMPT_SCHEMA)
+    return mails.mapInPandas(send, ATTEMPT_SCHEMA)
+
+
+def send_pending(spark: SparkSession, outbox: DataFrame, log: DataFrame, transport: Transport,
+                 log_path: str) -> DataFrame:
+    """Send every undelivered digest once and append one attempt row per send.
+
+    Delivered digests are never selected, and a failed one stays undelivered
+    so the next run retries it.
+    """
+    pending = undelivered(outbox, log).select("digest_id")
+    todo = first_writes(outbox).join(pending, "digest_id", "left_semi")
+
+    attempts = attempt_mails(
+        todo.select("digest_id", "sender", "recipient", "subject", "headers", "html"), transport)
     base = log.agg(F.coalesce(F.max("attempt_id"), F.lit(0))).first()[0]
     numbered = attempts.select(
         (F.lit(base) + 1 + F.monotonically_increasing_id()).alias("attempt_id"),

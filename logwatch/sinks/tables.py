@@ -26,18 +26,22 @@ def write_json_records(df: DataFrame, path: str) -> None:
     df.select(F.to_json(F.struct(*df.columns)).alias("value")).write.mode("errorifexists").text(path)
 
 
-def overwrite_partitions(df: DataFrame, path: str, partition_cols: list[str]) -> None:
+def overwrite_partitions(df: DataFrame, path: str, partition_cols: list[str],
+                         sort_by: list[str] | None = None) -> None:
     """Replace only the partitions present in `df`; other partitions stay as they are.
 
     Rows are rebalanced by the partition columns first, so each partition
-    gets a few well-sized files rather than one small file per task.
+    gets a few well-sized files rather than one small file per task.  `sort_by`
+    orders the rows of each file.
     """
     spark = df.sparkSession
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
-        (df.hint("rebalance", *partition_cols).write.mode("overwrite")
-         .partitionBy(*partition_cols).parquet(path))
+        rows = df.hint("rebalance", *partition_cols)
+        if sort_by:
+            rows = rows.sortWithinPartitions(*partition_cols, *sort_by)
+        rows.write.mode("overwrite").partitionBy(*partition_cols).parquet(path)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
 
@@ -48,6 +52,12 @@ def _fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at `path`, in any store Spark can read."""
+    fs, jpath = _fs(spark, path)
+    return fs.exists(jpath)
+
+
 def _snapshots(spark: SparkSession, root: str, complete: bool = True) -> list[int]:
     fs, jpath = _fs(spark, root)
     if not fs.exists(jpath):

@@ -28,6 +28,8 @@ from logwatch import schemas
 from logwatch.functions import lines as LF
 from logwatch.functions import paths as P
 from logwatch.operators import lines as OL
+from logwatch.sinks.topics import as_records, write_topic
+from logwatch.sources.topics import FIRST_TOPIC
 from logwatch.streaming import batches as B
 
 DEFAULT_TRIGGER = {"processingTime": "1 second"}
@@ -42,10 +44,15 @@ MAX_FILES_PER_TRIGGER = 1000
 
 
 def stream_line_extracts(spark: SparkSession, landing: str,
-                         max_files_per_trigger: int = MAX_FILES_PER_TRIGGER) -> DataFrame:
-    """Arriving extract files of stored lines, as a stream with the declared schema."""
-    return (spark.readStream.schema(schemas.LOG_LINES).option("recursiveFileLookup", "true")
-            .option("maxFilesPerTrigger", max_files_per_trigger).parquet(landing))
+                         max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER) -> DataFrame:
+    """Arriving extract files of stored lines, as a stream with the declared schema.
+
+    Without a limit of files, a micro-batch takes all that arrived since the last.
+    """
+    reader = spark.readStream.schema(schemas.LOG_LINES).option("recursiveFileLookup", "true")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(landing)
 
 
 def _fresh_versions(df: DataFrame, processed_table: str, batch_id: int) -> tuple[DataFrame,
@@ -107,6 +114,46 @@ def new_files_result(spark: SparkSession, out_dir: str) -> DataFrame:
     return df.drop("batch_id")
 
 
+def start_publish_tokens(lines: DataFrame, out_dir: str, checkpoint: str, fmt: str = "parquet",
+                         options: dict | None = None, trigger: dict | None = None) -> StreamingQuery:
+    """Publish the alert tokens of every arriving file version to the first topic.
+
+    One record per WARN or ERROR line: the object key and `HH:mm:ssLEVEL`.
+    Lines that are not well-formed go to a quarantine table.  Kafka gets the
+    records with `acks=all` and a failed send fails the batch; a batch that a
+    restart repeats is not sent again once its sending was noted.  File formats
+    write the batch-keyed table `published`.
+    """
+    published, noted = os.path.join(out_dir, "published"), os.path.join(out_dir, "sent_batches")
+
+    def per_batch(df: DataFrame, batch_id: int) -> None:
+        df.persist()
+        parsed = OL.with_parsed(df)
+        line = [c for c in ("source_file", "file_modified_at", "line_no") if c in df.columns]
+        rejected = parsed.where("NOT well_formed").select(*line, "value", "reject_reason")
+        tokens = parsed.where(F.col("well_formed") & F.col("level").isin(*LF.ALERT_LEVELS)).select(
+            *line, F.concat(LF.clock_second(F.col("clock")), "level").alias("token"))
+        if "line_no" in line:  # stored extracts may hold a line twice
+            rejected, tokens = rejected.distinct(), tokens.distinct()
+        B.write_batch(rejected, os.path.join(out_dir, "quarantine"), batch_id)
+        records = tokens.select(P.key_of(F.col("source_file")).alias("key"), F.col("token").alias("value"))
+        if fmt != "kafka":
+            B.write_batch(as_records(records, FIRST_TOPIC), published, batch_id)
+        elif batch_id not in B.batch_ids(df.sparkSession, noted, "batch_id="):
+            write_topic(records, FIRST_TOPIC, fmt=fmt, options=options)
+            B.write_batch(df.sparkSession.range(1), noted, batch_id)
+        df.unpersist()
+
+    return (lines.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
+            .trigger(**(trigger or DEFAULT_TRIGGER)).start())
+
+
+def published_tokens(spark: SparkSession, out_dir: str) -> DataFrame:
+    """All records published to files so far, decoded."""
+    records = B.read_table(spark, os.path.join(out_dir, "published"), "key BINARY, value BINARY, topic STRING")
+    return records.select(F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value"))
+
+
 _STATE_SCHEMA = "kind STRING, window_ms BIGINT, level STRING, n BIGINT"
 
 

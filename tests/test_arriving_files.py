@@ -46,6 +46,15 @@ def test_ingest_without_rejects_and_with_rejects_only(spark, tmp_path, values, a
     assert line_quality.ingest_log_files(spark, base).count() == accepted
 
 
+def test_backfill_clears_a_date_that_lost_its_last_alert(spark, tmp_path):
+    base, table = store(spark, tmp_path / "in", rows("a", 0, WARN)), str(tmp_path / "table")
+    alert_counts.backfill_alert_counts_job(spark, base, table, "2026-03-01", "2026-03-02")
+    assert [r["n"] for r in alert_counts.backfilled_counts(spark, table).collect()] == [1]
+    store(spark, tmp_path / "in", rows("a", 1, "junk"))
+    alert_counts.backfill_alert_counts_job(spark, base, table, "2026-03-01", "2026-03-02")
+    assert alert_counts.backfilled_counts(spark, table).count() == 0
+
+
 def test_counts_of_a_file_without_well_formed_lines_are_zero(spark, tmp_path):
     base = store(spark, tmp_path, rows("a", 0, "junk"))
     row = alert_counts.level_counts_per_file(spark, base).first()
