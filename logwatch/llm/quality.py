@@ -63,10 +63,12 @@ class Fertility:
         self.is_byte = np.array([self.model.is_byte(i) for i in range(self.model.vocab_size())])
         self.known: dict[bytes, bytes] = {}
 
-    def learn(self, words: list[bytes]) -> None:
+    def learn(self, words: set[bytes] | list[bytes]) -> None:
         if len(self.known) > REMEMBERED:
             self.known.clear()
         new = [w for w in set(words) if w not in self.known]
+        if not new:  # even an empty call starts threads
+            return
         for word, ids in zip(new, self.model.encode([w.decode() for w in new], num_threads=1), strict=True):
             self.known[word] = np.array(ids, dtype=np.int32).tobytes()
 
@@ -103,6 +105,7 @@ def measure_text(docs: DataFrame, model_path: str) -> DataFrame:
                     repeated_window_words(words), group, *fertility.measure(words))
 
         def apply(ids, texts, langs):
+            fertility.learn({word for t in texts if t for word in t.encode().split()})
             rows = list(zip(*(row(t or "", lang) for t, lang in zip(texts, langs, strict=True)), strict=True))
             names = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "band",
                      "n_tokens", *METRICS)
