@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from functools import reduce
 
 import numpy as np
@@ -33,28 +34,33 @@ LEAST_WIDTH = 0.05
 # Shorter texts give unsteady figures and are judged by the base rules alone.
 LEAST_TOKENS = 50
 NOT_TEXT = bytes(b for b in range(128) if not chr(b).isalnum())
-SYMBOLS = re.compile(r"[#*$%&|<>]")
+SYMBOLS = "#*$%&|<>"
 REMEMBERED = 600_000
 METRICS = ("chars_per_token", "byte_share", "entropy")
 
 
-def repeated_window_words(words: list[bytes], size: int = 5) -> int:
-    """How many words lie in windows of `size` words found at least twice."""
-    n = len(words) - size + 1
+def repeated_window_words(codes: np.ndarray, size: int = 5) -> int:
+    """How many words lie in windows of `size` words found at least twice; `codes` number the words."""
+    n = len(codes) - size + 1
     if n < 2:
         return 0
-    numbers: dict[bytes, int] = {}
-    codes = np.fromiter((numbers.setdefault(w, len(numbers)) for w in words), dtype=np.int64, count=len(words))
-    window = codes[:n]
-    for i in range(1, size):  # number the distinct windows of each length in turn: exact, and never large
-        window = np.unique(window * len(numbers) + codes[i:i + n], return_inverse=True)[1]
-    twice = np.bincount(window)[window] > 1
-    covered = np.zeros(len(words) + 1, dtype=np.int64)
-    np.add.at(covered, np.flatnonzero(twice), 1)
-    np.add.at(covered, np.flatnonzero(twice) + size, -1)
+    starts, window, distinct = np.arange(n), codes[:n], int(codes.max()) + 1
+    for i in range(1, size):  # number the runs of each length in turn; one that is found once can't grow into a repeat
+        window = np.unique(window * distinct + codes[starts + i], return_inverse=True)[1]
+        twice = np.bincount(window, minlength=1)[window] > 1
+        starts, window = starts[twice], window[twice]
+    covered = np.zeros(len(codes) + 1, dtype=np.int64)
+    np.add.at(covered, starts, 1)
+    np.add.at(covered, starts + size, -1)
     return int((np.cumsum(covered) > 0).sum())
 
 
+def number_words(words: list[bytes]) -> tuple[list[bytes], np.ndarray]:
+    """The distinct words, and for each of `words` its place among them."""
+    numbers = dict(zip(dict.fromkeys(words), range(len(words)), strict=False))
+    return list(numbers), np.fromiter(map(numbers.__getitem__, words), dtype=np.int64, count=len(words))
+
+
 class Fertility:
     """Letters and digits per token, share of byte fallbacks and token entropy of a text's words."""
 
@@ -63,24 +69,27 @@ class Fertility:
         self.is_byte = np.array([self.model.is_byte(i) for i in range(self.model.vocab_size())])
         self.known: dict[bytes, bytes] = {}
 
-    def learn(self, words: set[bytes] | list[bytes]) -> None:
+    def learn(self, words: set[bytes]) -> None:
         if len(self.known) > REMEMBERED:
             self.known.clear()
-        new = [w for w in set(words) if w not in self.known]
-        if not new:  # even an empty call starts threads
-            return
-        for word, ids in zip(new, self.model.encode([w.decode() for w in new], num_threads=1), strict=True):
-            self.known[word] = np.array(ids, dtype=np.int32).tobytes()
-
-    def measure(self, words: list[bytes]) -> tuple[int, float, float, float]:
-        self.learn(words)
-        ids = np.frombuffer(b"".join([self.known[w] for w in words]), dtype=np.int32)
+        new = list(words - self.known.keys())
+        if new:  # even an empty call starts threads
+            ids = self.model.encode([w.decode() for w in new], num_threads=1)
+            self.known.update(zip(new, [array("i", i).tobytes() for i in ids], strict=True))
+
+    def measure(self, words: list[bytes], codes: np.ndarray, letters: int) -> tuple[int, float, float, float]:
+        """The figures of a text from its distinct, learned words and its words as places among them."""
+        tokens = [self.known[w] for w in words]
+        ids = np.frombuffer(b"".join(tokens), dtype=np.int32)
         if not len(ids):
             return 0, 0.0, 0.0, 0.0
-        share = np.unique(ids, return_counts=True)[1] / len(ids)
-        bits = float(-(share * np.log2(share)).sum())
-        letters = len(b"".join(words).translate(None, NOT_TEXT).decode())
-        return len(ids), letters / len(ids), float(self.is_byte[ids].mean()), bits / np.log2(len(ids) + 1)
+        times = np.repeat(np.bincount(codes), [len(t) // 4 for t in tokens])
+        kinds, places = np.unique(ids, return_inverse=True)
+        counts = np.bincount(places, times)
+        n = int(counts.sum())
+        share = counts / n
+        return (n, letters / n, float(share[self.is_byte[kinds]].sum()),
+                float(-(share * np.log2(share)).sum() / np.log2(n + 1)))
 
 
 @once_per_worker
@@ -97,12 +106,14 @@ def measure_text(docs: DataFrame, model_path: str) -> DataFrame:
 
         def row(text: str, lang: str | None) -> tuple:
             words = text.encode().split()
+            letters = len(b"".join(words).translate(None, NOT_TEXT).decode())
+            distinct, codes = number_words(words)
             word_chars = len(text) - sum(map(text.count, " \t\n\x0b\x0c\r"))
             lines = [line for line in text.split("\n") if line.encode().strip()]
             group = lang if lang in LANGUAGES else max(
                 scripts, key=lambda name: (len(scripts[name].findall(text)), name == "latin"))
-            return (len(words), word_chars, len(SYMBOLS.findall(text)), len(lines) - len(set(lines)),
-                    repeated_window_words(words), group, *fertility.measure(words))
+            return (len(codes), word_chars, sum(map(text.count, SYMBOLS)), len(lines) - len(set(lines)),
+                    repeated_window_words(codes), group, *fertility.measure(distinct, codes, letters))
 
         def apply(ids, texts, langs):
             fertility.learn({word for t in texts if t for word in t.encode().split()})
