@@ -95,6 +95,15 @@ def with_parsed(df: DataFrame, value: str = "value") -> DataFrame:
     return df.select("*", *[c.alias(n) for n, c in cols.items()])
 
 
+def _each_once(df: DataFrame, columns: Iterable[str | Column]) -> DataFrame:
+    """`columns` of `df`, each line once; its identity travels along unless it is among them."""
+    columns = list(columns)
+    extra = [n for n in ("source_file", "line_no") if n not in [c for c in columns if isinstance(c, str)]]
+    picked = df.select(*[F.col(n).alias(f"_id_{n}") for n in extra],
+                       *[F.col(c) if isinstance(c, str) else c for c in columns])
+    return distinct_lines(picked).drop(*[f"_id_{n}" for n in extra])
+
+
 def distinct_lines(df: DataFrame) -> DataFrame:
     """Count each stored line once.
 
@@ -134,17 +143,14 @@ def well_formed_lines(raw: DataFrame, columns: Iterable[str | Column],
         df = df.where(F.col("level").isin(list(levels)))
     if where is not None:
         df = df.where(where)
-    cols = [F.col(c) if isinstance(c, str) else c for c in columns]
-    df = df.select(F.col("source_file").alias("_sf"), F.col("line_no").alias("_ln"), *cols)
-    return distinct_lines(df).drop("_sf", "_ln")
+    return _each_once(df, columns)
 
 
-def all_latest_lines(raw: DataFrame, columns: Iterable[str | Column]) -> DataFrame:
-    """Every line (well-formed or not) of the latest versions, each once."""
-    cols = [F.col(c) if isinstance(c, str) else c for c in columns]
-    df = parsed_latest(raw).select(F.col("source_file").alias("_sf"),
-                                   F.col("line_no").alias("_ln"), *cols)
-    return distinct_lines(df).drop("_sf", "_ln")
+def all_latest_lines(raw: DataFrame, columns: Iterable[str | Column],
+                     where: Column | None = None) -> DataFrame:
+    """Lines (well-formed or not) of the latest versions, each once; `where` filters them first."""
+    df = parsed_latest(raw)
+    return _each_once(df if where is None else df.where(where), columns)
 
 
 def clock_second_col() -> Column:

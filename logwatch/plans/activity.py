@@ -1,12 +1,12 @@
 """Activity over time: sessions, error bursts, silent hosts and incident groups.
 
 Gap-based grouping ("a new run starts after a gap of more than X") is a
-gaps-and-islands problem.  Lines are first collapsed to one row per (key,
-millisecond) with a count, which turns even an incident second of millions
-of lines into at most a thousand rows.  The previous timestamp and the
-running run number then come from the chunked prefix scans in
-`logwatch.operators.sequences`, cut by hour, so no single key is processed
-by one task.
+gaps-and-islands problem.  Lines are first collapsed to one row per key and
+time bucket with the first and last time and a count.  No bucket is wider
+than X, so no gap that matters lies inside one, and even an incident second
+of millions of lines is one row.  The previous bucket and the running run
+number then come from the chunked prefix scans in
+`logwatch.operators.sequences`, so no single key is processed by one task.
 """
 
 from __future__ import annotations
@@ -21,20 +21,28 @@ from logwatch.operators.graph import connected_components
 from logwatch.plans.duckdb_sql import with_lines
 from logwatch.sources import tables
 
-HOUR_MS = 3_600_000
+# Time buckets of one key that a window task handles at once.
+BUCKET_CHUNK = 1 << 16
 
 _EVENT_TIME_SQL = "(log_date + CAST(clock AS TIME))"
 
 
-def _runs(points: DataFrame, keys: list[str], gap_ms: int) -> DataFrame:
-    """Number runs of `_ms` per key: a new run starts after a gap over `gap_ms`.
+def _buckets(lines: DataFrame, keys: list[str], width_ms: int) -> DataFrame:
+    """One row per key and bucket of `width_ms` with lines: `_bucket`, `_start`, `_end` and `_n`."""
+    return lines.groupBy(*keys, F.expr(f"_ms div {width_ms}").alias("_bucket")).agg(
+        F.min("_ms").alias("_start"), F.max("_ms").alias("_end"), F.count(F.lit(1)).alias("_n"))
 
-    `points` has one row per (keys, _ms).  Adds `_run` (1, 2, ... per key).
+
+def _runs(buckets: DataFrame, keys: list[str], gap_ms: int) -> DataFrame:
+    """Number runs of buckets per key: a new run starts after a gap over `gap_ms`.
+
+    `buckets` are no wider than `gap_ms`.  Adds `_run` (1, 2, ... per key).
     """
     def starts(prev, cur):
-        return prev.isNull() | (cur - prev > gap_ms)
+        return prev.isNull() | (cur["_start"] - prev["_end"] > gap_ms)
 
-    return SQ.running_break_count(points, keys, "_ms", "_ms", starts, "_run", HOUR_MS)
+    return SQ.running_break_count(buckets, keys, "_bucket", F.struct("_start", "_end"), starts, "_run",
+                                  BUCKET_CHUNK)
 
 
 def _millis() -> F.Column:
@@ -45,10 +53,9 @@ def thread_activity_sessions(spark: SparkSession, base_dir: str, gap_s: int = 30
     """Sessions of each thread per app and host, closed by a gap over `gap_s` seconds."""
     keys = ["app", "host", "thread"]
     lines = OL.well_formed_lines(tables.log_lines(spark, base_dir), [*keys, _millis()])
-    points = lines.groupBy(*keys, "_ms").agg(F.count(F.lit(1)).alias("_n"))
-    runs = _runs(points, keys, gap_s * 1000)
+    runs = _runs(_buckets(lines, keys, gap_s * 1000), keys, gap_s * 1000)
     sessions = runs.groupBy(*keys, "_run").agg(
-        F.min("_ms").alias("_start"), F.max("_ms").alias("_end"), F.sum("_n").alias("n_lines"))
+        F.min("_start").alias("_start"), F.max("_end").alias("_end"), F.sum("_n").alias("n_lines"))
     return sessions.select(*keys, F.timestamp_millis("_start").alias("session_start"),
                            F.timestamp_millis("_end").alias("session_end"), "n_lines")
 
@@ -67,28 +74,25 @@ FROM numbered GROUP BY app, host, thread, run
 
 def error_bursts(spark: SparkSession, base_dir: str, gap_s: int = 5,
                  min_lines: int = 20) -> DataFrame:
-    """Bursts of ERROR lines per app, split by quiet gaps over `gap_s` seconds.
+    """Bursts of ERROR lines per app, split by quiet gaps over `gap_s` (1 or more) seconds.
 
     Reports bursts of at least `min_lines` lines with their distinct hosts
     and the second holding most of their lines (ties to the earliest).
     """
     lines = OL.well_formed_lines(tables.log_lines(spark, base_dir), ["app", "host", _millis()],
                                  levels=["ERROR"])
-    # Used by three branches: computed once into the shared folder (it is small,
-    # one row per app, host and millisecond with ERROR lines).
+    # Used by two branches: computed once into the shared folder (it is small,
+    # one row per app, host and second with ERROR lines).
     work_root(spark)
-    per_host = lines.groupBy("app", "host", "_ms").agg(F.count(F.lit(1)).alias("_n")).checkpoint()
-    points = per_host.groupBy("app", "_ms").agg(F.sum("_n").alias("_n"))
-    runs = _runs(points, ["app"], gap_s * 1000).select("app", "_ms", "_run")
-    tagged = per_host.join(runs, ["app", "_ms"], "inner")
-    bursts = tagged.groupBy("app", "_run").agg(
-        F.min("_ms").alias("_start"), F.max("_ms").alias("_end"),
-        F.sum("_n").alias("n"), F.count_distinct("host").cast("int").alias("hosts"))
-    per_second = (tagged.groupBy("app", "_run", F.floor(F.col("_ms") / 1000).alias("_sec"))
-                  .agg(F.sum("_n").alias("_sn")))
-    peaks = per_second.groupBy("app", "_run").agg(
-        F.max(F.struct(F.col("_sn"), (-F.col("_sec")).alias("_neg"))).alias("_peak"))
-    return (bursts.where(F.col("n") >= min_lines).join(peaks, ["app", "_run"], "inner")
+    per_host = _buckets(lines, ["app", "host"], 1000).checkpoint()
+    seconds = per_host.groupBy("app", "_bucket").agg(
+        F.min("_start").alias("_start"), F.max("_end").alias("_end"), F.sum("_n").alias("_sn"))
+    runs = _runs(seconds, ["app"], gap_s * 1000)
+    bursts = per_host.select("app", "host", "_bucket", "_n").join(runs, ["app", "_bucket"]).groupBy("app", "_run").agg(
+        F.min("_start").alias("_start"), F.max("_end").alias("_end"),
+        F.sum("_n").alias("n"), F.count_distinct("host").cast("int").alias("hosts"),
+        F.max(F.struct(F.col("_sn"), (-F.col("_bucket")).alias("_neg"))).alias("_peak"))
+    return (bursts.where(F.col("n") >= min_lines)
             .select("app", F.timestamp_millis("_start").alias("burst_start"),
                     F.timestamp_millis("_end").alias("burst_end"), "n", "hosts",
                     F.timestamp_seconds(-F.col("_peak._neg")).alias("peak_second")))
@@ -113,12 +117,12 @@ def host_silence_gaps(spark: SparkSession, base_dir: str, gap_min: int = 15) ->
     """Periods over `gap_min` minutes when a host of an app logged nothing."""
     keys = ["app", "host"]
     lines = OL.well_formed_lines(tables.log_lines(spark, base_dir), [*keys, _millis()])
-    points = lines.select(*keys, "_ms").distinct()
-    prev = SQ.previous_value(points, keys, "_ms", "_ms", "_prev", HOUR_MS)
-    gaps = prev.where(F.col("_ms") - F.col("_prev") > gap_min * 60_000)
-    return gaps.select(*keys, F.timestamp_millis("_prev").alias("gap_start"),
-                       F.timestamp_millis("_ms").alias("gap_end"),
-                       (F.col("_ms") - F.col("_prev")).alias("gap_ms"))
+    buckets = _buckets(lines, keys, gap_min * 60_000)
+    prev = SQ.previous_value(buckets, keys, "_bucket", "_end", "_prev", BUCKET_CHUNK)
+    gap_ms = F.col("_start") - F.col("_prev")
+    return prev.where(gap_ms > gap_min * 60_000).select(
+        *keys, F.timestamp_millis("_prev").alias("gap_start"), F.timestamp_millis("_start").alias("gap_end"),
+        gap_ms.alias("gap_ms"))
 
 
 HOST_SILENCE_GAPS_SQL = with_lines(f"""

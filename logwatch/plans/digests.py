@@ -10,7 +10,7 @@ copy.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -105,9 +105,9 @@ def outbox_rows(digests: DataFrame, batch_id: int, sender: str, recipient: str,
                  else F.current_timestamp()).alias("created_at"), *keep)
 
 
-def first_writes(outbox: DataFrame) -> DataFrame:
-    """One row per digest_id: its row with the earliest created_at, whole."""
-    cols = [c for c in outbox.columns]
+def first_writes(outbox: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """One row per digest_id: its row with the earliest created_at, whole or only `columns` of it."""
+    cols = list(columns or outbox.columns)
     picked = outbox.groupBy("digest_id").agg(
         F.min_by(F.struct(*cols), "created_at").alias("_row"))
     return picked.select(*[F.col("_row")[c].alias(c) for c in cols])
@@ -140,7 +140,7 @@ def _attempt_summary(log: DataFrame) -> DataFrame:
 
 def undelivered(outbox: DataFrame, log: DataFrame) -> DataFrame:
     """Digests with no 'sent' attempt: id, recipient, subject, attempts and last status."""
-    digests = first_writes(outbox)
+    digests = first_writes(outbox, ["digest_id", "recipient", "subject"])
     summary = _attempt_summary(log)
     joined = digests.join(summary, "digest_id", "left")
     return joined.where(F.coalesce(F.col("_sent"), F.lit(0)) == 0).select(
@@ -199,10 +199,10 @@ def send_pending(spark: SparkSession, outbox: DataFrame, log: DataFrame, transpo
     so the next run retries it.
     """
     pending = undelivered(outbox, log).select("digest_id")
-    todo = first_writes(outbox).join(pending, "digest_id", "left_semi")
+    todo = first_writes(outbox.join(pending, "digest_id", "left_semi"),
+                        ["digest_id", "sender", "recipient", "subject", "headers", "html"])
 
-    attempts = attempt_mails(
-        todo.select("digest_id", "sender", "recipient", "subject", "headers", "html"), transport)
+    attempts = attempt_mails(todo, transport)
     base = log.agg(F.coalesce(F.max("attempt_id"), F.lit(0))).first()[0]
     numbered = attempts.select(
         (F.lit(base) + 1 + F.monotonically_increasing_id()).alias("attempt_id"),
@@ -243,10 +243,11 @@ FROM d LEFT JOIN a USING (digest_id) GROUP BY 1
 
 def digest_recipient_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per recipient and day: digests produced, their size and time range."""
-    digests = first_writes(tables.digest_outbox(spark, base_dir))
+    digests = first_writes(tables.digest_outbox(spark, base_dir).select(
+        "digest_id", "recipient", "created_at", F.length("html").alias("chars")))
     return digests.groupBy("recipient", F.to_date("created_at").alias("created_date")).agg(
         F.count(F.lit(1)).alias("n_digests"),
-        F.sum(F.length("html")).cast("long").alias("html_chars"),
+        F.sum("chars").cast("long").alias("html_chars"),
         F.min("created_at").alias("first_created"), F.max("created_at").alias("last_created"))
 
 
@@ -298,8 +299,7 @@ def delivery_latency(spark: SparkSession, base_dir: str) -> DataFrame:
     earliest sent attempt, the delay in whole milliseconds and how many
     attempts came before that send.
     """
-    digests = first_writes(tables.digest_outbox(spark, base_dir)).select(
-        "digest_id", "recipient", "created_at")
+    digests = first_writes(tables.digest_outbox(spark, base_dir), ["digest_id", "recipient", "created_at"])
     log = tables.delivery_log(spark, base_dir)
     first_sent = log.where(F.col("status") == "sent").groupBy("digest_id").agg(
         F.min("attempted_at").alias("first_sent_at"))

@@ -274,14 +274,17 @@ def stack_trace_events(spark: SparkSession, base_dir: str,
 def stack_traces(raw: DataFrame, chunk_size: int = SQ.DEFAULT_CHUNK) -> DataFrame:
     """One event per ERROR line with continuation lines right after it.
 
-    Lines of a file are cut into runs: a run starts at every line that is
-    not a continuation and after every missing line number, so a run is one
-    line followed by the continuation lines right after it.  Runs are
-    numbered by one chunked prefix scan; a run whose first line is a
-    well-formed ERROR line is an event, its other lines the frames.
+    Only ERROR lines and continuation lines are read on, and only the latter
+    with their text.  They are cut into runs: a run starts at every ERROR
+    line and after every missing line number, which any other line leaves
+    behind.  Runs are numbered by one chunked prefix scan; a run whose first
+    line is an ERROR line is an event, its other lines the frames.
     """
-    lines = OL.all_latest_lines(raw, ["source_file", "line_no", "value", "well_formed", "level"])
-    lines = lines.withColumn("_cont", LF.is_continuation(F.col("value")))
+    frame = LF.is_continuation(F.col("value"))
+    error = F.col("well_formed") & (F.col("level") == "ERROR")
+    lines = OL.all_latest_lines(
+        raw, ["source_file", "line_no", frame.alias("_cont"), F.when(frame, F.col("value")).alias("value")],
+        where=frame | error)
 
     def starts(prev, cur):
         return (prev.isNull() | ~cur["cont"] | (cur["pos"] - prev["pos"] != 1))
@@ -290,15 +293,13 @@ def stack_traces(raw: DataFrame, chunk_size: int = SQ.DEFAULT_CHUNK) -> DataFram
         lines, ["source_file"], "line_no",
         F.struct(F.col("line_no").alias("pos"), F.col("_cont").alias("cont")), starts, "_run",
         chunk_size)
-    head = F.struct(F.col("line_no"), F.col("well_formed"), F.col("level"))
+    head = F.struct("line_no", "_cont")
     events = runs.groupBy("source_file", "_run").agg(
         F.min_by(head, F.col("line_no")).alias("_head"),
         F.sum(F.col("_cont").cast("int")).alias("n_frames"),
-        F.min_by(F.when(F.col("_cont"), F.col("value")),
-                 F.when(F.col("_cont"), F.col("line_no"))).alias("_first"))
+        F.min_by("value", F.when(F.col("_cont"), F.col("line_no"))).alias("_first"))
     first_frame = F.regexp_replace(LF.strip_cr(F.col("_first")), "^\t", "")
-    return (events.where(F.col("_head.well_formed") & (F.col("_head.level") == "ERROR")
-                         & (F.col("n_frames") > 0))
+    return (events.where(~F.col("_head._cont") & (F.col("n_frames") > 0))
             .select("source_file", F.col("_head.line_no").alias("line_no"),
                     F.col("n_frames").cast("int").alias("n_frames"),
                     first_frame.alias("first_frame")))

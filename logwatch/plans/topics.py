@@ -192,14 +192,15 @@ FROM topic_records GROUP BY 1, 2
 
 def topic_producer_retries(spark: SparkSession, base_dir: str) -> DataFrame:
     """Records equal in key, value and timestamp to the previous record of their partition."""
-    recs = tables.topic_records(spark, base_dir)
-    prev = SQ.previous_value(
-        recs, ["topic", "partition"], "offset",
-        F.struct(F.col("offset").alias("o"), F.col("key").alias("k"), F.col("value").alias("v"),
-                 F.col("timestamp").alias("t")), "_prev", OFFSET_CHUNK)
-    same = (F.col("_prev.k").eqNullSafe(F.col("key")) & F.col("_prev.v").eqNullSafe(F.col("value"))
-            & F.col("_prev.t").eqNullSafe(F.col("timestamp")))
-    return prev.where(F.col("_prev").isNotNull() & same).select(
+    # A record's 256-bit digest stands for its contents; nulls differ from empty values.
+    content = F.unhex(F.sha2(F.concat_ws(
+        ",", F.coalesce(F.hex("key"), F.lit("null")), F.coalesce(F.hex("value"), F.lit("null")),
+        F.coalesce(F.unix_micros("timestamp").cast("string"), F.lit("null"))), 256))
+    recs = tables.topic_records(spark, base_dir).select("topic", "partition", "offset", content.alias("_content"))
+    prev = SQ.previous_value(recs, ["topic", "partition"], "offset",
+                             F.struct(F.col("offset").alias("o"), F.col("_content").alias("c")), "_prev",
+                             OFFSET_CHUNK)
+    return prev.where(F.col("_prev.c") == F.col("_content")).select(
         "topic", "partition", "offset", F.col("_prev.o").alias("previous_offset"))
 
 
@@ -215,7 +216,8 @@ WHERE previous_offset IS NOT NULL AND pk IS NOT DISTINCT FROM key AND pv IS NOT
 
 def topic_late_records(spark: SparkSession, base_dir: str, max_lag_ms: int = 5000) -> DataFrame:
     """Records whose producer time lags behind earlier offsets of their partition."""
-    recs = tables.topic_records(spark, base_dir).withColumn("_us", F.unix_micros("timestamp"))
+    recs = tables.topic_records(spark, base_dir).select(
+        "topic", "partition", "offset", F.unix_micros("timestamp").alias("_us"))
     scanned = SQ.running_max_before(recs, ["topic", "partition"], "offset", "_us", "_max_us",
                                     OFFSET_CHUNK)
     lag = F.floor((F.col("_max_us") - F.col("_us")) / 1000).cast("long")
