@@ -55,23 +55,6 @@ def running_max_before(df: DataFrame, keys: Sequence[str], order: str, value: Co
         "_v", "_chunk", "_within", "_carry")
 
 
-def running_sum(df: DataFrame, keys: Sequence[str], order: str, value: Column | str,
-                out: str, chunk_size: int = DEFAULT_CHUNK) -> DataFrame:
-    """Add `out`: the sum of `value` over this and all earlier rows of the key."""
-    keys = list(keys)
-    v = F.col(value) if isinstance(value, str) else value
-    df = _chunked(df.withColumn("_v", v.cast("long")), order, chunk_size)
-    inner = Window.partitionBy(*keys, "_chunk").orderBy(order).rowsBetween(
-        Window.unboundedPreceding, 0)
-    df = df.withColumn("_within", F.sum("_v").over(inner))
-    chunks = df.groupBy(*keys, "_chunk").agg(F.max_by("_within", F.col(order)).alias("_csum"))
-    outer = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    carry = chunks.select(*keys, "_chunk", F.sum("_csum").over(outer).alias("_carry"))
-    joined = df.join(carry, [*keys, "_chunk"], "left")
-    return joined.withColumn(out, F.col("_within") + F.coalesce("_carry", F.lit(0))).drop(
-        "_v", "_chunk", "_within", "_carry")
-
-
 def previous_value(df: DataFrame, keys: Sequence[str], order: str, value: Column | str,
                    out: str, chunk_size: int = DEFAULT_CHUNK) -> DataFrame:
     """Add `out`: `value` of the previous row of the same key in `order` (null if first)."""

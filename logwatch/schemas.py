@@ -63,6 +63,3 @@ OBJECT_EVENT_BODY = T.StructType([
 ])
 
 # A well-formed line split into its five fields, with the file's attributes.
-PARSED_LINES = _struct(("source_file", S), ("line_no", L), ("log_date", T.DateType()),
-                       ("clock", S), ("thread", S), ("level", S), ("logger", S),
-                       ("message", S))

@@ -71,6 +71,3 @@ def stream_log_text(spark: SparkSession, root: str, uri_prefix: str,
               .option("recursiveFileLookup", "true").option("pathGlobFilter", glob)
               .option("maxFilesPerTrigger", max_files_per_trigger))
     return _with_source(reader.load(root), root, uri_prefix).drop("_block")
-
-
-LOG_TEXT_SCHEMA = T.StructType([T.StructField("value", T.StringType())])

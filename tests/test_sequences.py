@@ -29,14 +29,6 @@ def test_running_max_before(spark):
     assert sorted(got.collect()) == sorted(want.collect())
 
 
-def test_running_sum(spark):
-    df = _data(spark).withColumn("v", F.coalesce("v", F.lit(0)))
-    w = Window.partitionBy("k").orderBy("pos").rowsBetween(Window.unboundedPreceding, 0)
-    want = df.withColumn("s", F.sum("v").over(w))
-    got = SQ.running_sum(df, ["k"], "pos", "v", "s", chunk_size=3)
-    assert sorted(got.collect()) == sorted(want.collect())
-
-
 def test_previous_value(spark):
     df = _data(spark)
     want = df.withColumn("p", F.lag("v").over(Window.partitionBy("k").orderBy("pos")))
