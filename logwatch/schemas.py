@@ -61,5 +61,3 @@ OBJECT_EVENT_BODY = T.StructType([
         ])),
     ]))),
 ])
-
-# A well-formed line split into its five fields, with the file's attributes.
