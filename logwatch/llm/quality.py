@@ -2,9 +2,10 @@
 
 Natural text in a language the vocabulary knows gives a steady number of
 characters per token, few single-byte fallbacks and a broad mix of tokens.
-Symbol noise, shouting, tables of fragments and broken encodings do not.  The
-normal range is measured over the whole corpus per language (or per script,
-for other languages) and size of text, and documents outside it are rejected.
+Symbol noise, shouting, tables of fragments and broken encodings do not.  Each
+language (or script, for other languages) has fixed limits, and documents
+outside them are rejected.  So a verdict depends on the document alone: what
+else a corpus holds, and how often, changes nothing.
 """
 
 from __future__ import annotations
@@ -12,7 +13,6 @@ from __future__ import annotations
 import os
 import re
 from array import array
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -20,22 +20,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from logwatch.config import work_root
 from logwatch.llm.arrow import int64, map_slices, once_per_worker, read_table
 
-# Languages with a range of their own; others share their script's.
-LANGUAGES = ("de", "en", "es", "fr", "it", "ja", "nl", "pl", "pt", "ru", "zh")
+# Least letters and digits per token, least bits of token entropy and most single-byte
+# fallbacks of a long text, under the vocabulary of `piece_bpe_32k.model`.  Those of de, en,
+# es and fr lie just outside all of 3,093 distinct documents labelled good.  For the others
+# there are no labels: their limits leave wide room around article 1 of the Universal
+# Declaration of Human Rights.
+LIMITS = {
+    "de": (1.75, 6.5, 0.1), "en": (1.75, 6.5, 0.1), "es": (1.75, 6.5, 0.1), "fr": (1.75, 6.5, 0.1),
+    "it": (1.5, 6.5, 0.1), "nl": (1.5, 6.5, 0.1), "pl": (1.2, 6.5, 0.1), "pt": (1.5, 6.5, 0.1),
+    "ru": (1.3, 6.5, 0.1), "ja": (0.5, 5.5, 0.35), "zh": (0.5, 5.5, 0.35),
+    "latin": (0.75, 5.5, 0.1), "cyrillic": (1.0, 5.5, 0.1), "greek": (0.5, 3.9, 0.1), "arabic": (0.5, 3.9, 0.1),
+    "han": (0.5, 5.5, 0.35), "other": (0.25, 3.9, 1.0)}
+# No text of any language has more letters per token or bits than this.
+MOST_CHARS, MOST_BITS = 7.0, 12.0
+# Figures of short texts are unsteady: limits widen by this share over the root of the number of tokens.
+SHORT_TEXT_ROOM = 2.8
 SCRIPTS = {"latin": "[A-Za-z\\u00c0-\\u024f]", "cyrillic": "[\\u0400-\\u04ff]", "greek": "[\\u0370-\\u03ff]",
            "arabic": "[\\u0600-\\u06ff]", "han": "[\\u3040-\\u30ff\\u4e00-\\u9fff]"}
-# A range ends this many interquartile ranges outside the quartiles ...
-RANGE_WIDTH = 3.0
-# ... and is at least this wide (share of the median), so even corpora reject nothing normal.
-LEAST_WIDTH = 0.05
 # Shorter texts give unsteady figures and are judged by the base rules alone.
 LEAST_TOKENS = 50
 NOT_TEXT = bytes(b for b in range(128) if not chr(b).isalnum())
 SYMBOLS = "#*$%&|<>"
 REMEMBERED = 600_000
+LANGUAGES = LIMITS.keys() - SCRIPTS.keys() - {"other"}
 METRICS = ("chars_per_token", "byte_share", "entropy")
 
 
@@ -110,8 +119,12 @@ def measure_text(docs: DataFrame, model_path: str) -> DataFrame:
             distinct, codes = number_words(words)
             word_chars = len(text) - sum(map(text.count, " \t\n\x0b\x0c\r"))
             lines = [line for line in text.split("\n") if line.encode().strip()]
-            group = lang if lang in LANGUAGES else max(
-                scripts, key=lambda name: (len(scripts[name].findall(text)), name == "latin"))
+            group = lang
+            if lang not in LANGUAGES:
+                found = {name: len(script.findall(text)) for name, script in scripts.items()}
+                group = max(found, key=found.get)
+                if 2 * found[group] < letters:
+                    group = "other"
             return (len(codes), word_chars, sum(map(text.count, SYMBOLS)), len(lines) - len(set(lines)),
                     repeated_window_words(codes), group, *fertility.measure(distinct, codes, letters))
 
@@ -133,35 +146,28 @@ def measure_text(docs: DataFrame, model_path: str) -> DataFrame:
 
 
 def judge(measured: DataFrame) -> DataFrame:
-    """`measured` with `base_failed` and `kept`; ranges come from all its rows."""
+    """`measured` with `base_failed` and `kept`, each row judged by itself."""
     base_failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
-    measured = measured.withColumn("base_failed", base_failed).withColumn(
-        "size_class", F.floor(F.log2(F.greatest("n_words", F.lit(1)))).cast("int"))
-    quartiles = [F.percentile_approx(m, [0.25, 0.5, 0.75], 1000).alias(f"{m}_q") for m in METRICS]
-    ranges = (measured.where(~F.col("base_failed") & (F.col("n_tokens") >= LEAST_TOKENS))
-              .groupBy("band", "size_class").agg(*quartiles))
-    inside = []
-    for m in METRICS:
-        low, middle, high = (F.col(f"{m}_q")[i] for i in range(3))
-        room = F.greatest(RANGE_WIDTH * (high - low), LEAST_WIDTH * middle, F.lit(0.01))
-        inside.append(F.col(m).between(low - room, high + room))
-    normal = F.coalesce(reduce(lambda a, b: a & b, inside), F.lit(True)) | (F.col("n_tokens") < LEAST_TOKENS)
-    # One row per known language or script and power of two: under a thousand for any corpus.
-    return (measured.join(F.broadcast(ranges), ["band", "size_class"], "left")
-            .withColumn("kept", ~F.col("base_failed") & normal)
-            .drop("size_class", *(f"{m}_q" for m in METRICS)))
+    limits = F.create_map(*(c for band, values in LIMITS.items() for c in (F.lit(band), F.array(*map(F.lit, values)))))
+    least_chars, least_bits, most_bytes = (limits[F.col("band")][i] for i in range(3))
+    room = F.lit(SHORT_TEXT_ROOM) / F.sqrt(F.greatest("n_tokens", F.lit(1)))
+    bits = F.col("entropy") * F.log2(F.col("n_tokens") + 1)
+    normal = (F.col("chars_per_token").between(least_chars * (1 - room), MOST_CHARS * (1 + room))
+              & bits.between(least_bits * (1 - room), F.lit(MOST_BITS))
+              & (F.col("byte_share") <= most_bytes * (1 + room)))
+    return measured.withColumn("base_failed", base_failed).withColumn(
+        "kept", ~F.col("base_failed") & (normal | (F.col("n_tokens") < LEAST_TOKENS)))
 
 
 def quality_verdicts(docs: DataFrame, model_path: str) -> DataFrame:
     """Counts, tokenizer figures and verdict for every row of `docs(doc_id, text[, lang])`.
 
     Null and empty texts have no words and fail the base rules.  A null or
-    unknown language uses the range of the text's main script.  Repeated rows
+    unknown language uses the limits of the text's main script.  Repeated rows
     are judged alike and each returned; other columns are not read.  An empty
     table gives an empty result.
     """
-    work_root(docs.sparkSession)
-    return judge(measure_text(docs, model_path).checkpoint()).select(
+    return judge(measure_text(docs, model_path)).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
         "band", "n_tokens", *METRICS)
 

@@ -130,6 +130,18 @@ def test_quality_counts_and_verdicts(spark, odd, none):
     assert not any(kept[i] for i in range(60, 63))
 
 
+def test_copies_of_a_document_reject_no_other(spark):
+    model = os.path.join(TOKENIZERS, "piece_bpe_32k.model")
+    copied = ("The committee met on Tuesday to hear what the engineers had found under the old bridge, and after a long "
+              "debate its members agreed that the northern pillar should be rebuilt before winter. ")
+    other = ("My grandmother kept bees behind the house; each summer we sold honey at the market, bought shoes with the "
+             "money, then walked home singing while swallows dived low over fields of ripening barley. ")
+    end = "Nobody objected, so work began at once with borrowed tools."
+    docs = spark.createDataFrame([(i, (copied if i < 40 else other) + end, "en") for i in range(41)],
+                                 "doc_id long, text string, lang string")
+    assert by_id(quality.quality_verdicts(docs, model), "kept") == dict.fromkeys(range(41), True)
+
+
 def test_license_names_equal_a_plain_search(spark, odd, none):
     texts = ["Released under the MIT License.", "gnu General-Public license; MIT license mit license", "cc by", None,
              "cc-by-nc 4.0", "the license", "Licensed under the Apache License, Version 2.0.", "GNU\nGENERAL PUBLIC\tLICENSE",
