@@ -35,6 +35,9 @@ LIMITS = {
     "han": (0.5, 5.5, 0.35), "other": (0.25, 3.9, 1.0)}
 # No text of any language has more letters per token or bits than this.
 MOST_CHARS, MOST_BITS = 7.0, 12.0
+# Of a long text's characters, at most this share are `SYMBOLS`; the documents labelled good
+# have none, those labelled bad mostly 8 % and more.
+MOST_SYMBOLS = 0.05
 # Figures of short texts are unsteady: limits widen by this share over the root of the number of tokens.
 SHORT_TEXT_ROOM = 2.8
 SCRIPTS = {"latin": "[A-Za-z\\u00c0-\\u024f]", "cyrillic": "[\\u0400-\\u04ff]", "greek": "[\\u0370-\\u03ff]",
@@ -154,7 +157,8 @@ def judge(measured: DataFrame) -> DataFrame:
     bits = F.col("entropy") * F.log2(F.col("n_tokens") + 1)
     normal = (F.col("chars_per_token").between(least_chars * (1 - room), MOST_CHARS * (1 + room))
               & bits.between(least_bits * (1 - room), F.lit(MOST_BITS))
-              & (F.col("byte_share") <= most_bytes * (1 + room)))
+              & (F.col("byte_share") <= most_bytes * (1 + room))
+              & (F.col("n_symbols") <= MOST_SYMBOLS * (1 + room) * F.col("word_chars")))
     return measured.withColumn("base_failed", base_failed).withColumn(
         "kept", ~F.col("base_failed") & (normal | (F.col("n_tokens") < LEAST_TOKENS)))
 

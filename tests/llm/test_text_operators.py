@@ -142,6 +142,18 @@ def test_copies_of_a_document_reject_no_other(spark):
     assert by_id(quality.quality_verdicts(docs, model), "kept") == dict.fromkeys(range(41), True)
 
 
+def test_common_or_lonely_junk_is_rejected(spark):
+    model = os.path.join(TOKENIZERS, "piece_bpe_32k.model")
+    rng = np.random.default_rng(4)
+    parts = "price size colour weight order total street number region customer delivery invoice".split()
+    # Made up: fragments of tables, most of the rows, and one very long text of noise.
+    junk = [" | ".join(f"{w}{i}" for w in rng.permutation(parts * 6) for i in rng.integers(0, 90, 1)) for _ in range(30)]
+    noise = " ".join(f"{w}{i}$$$" for i, w in enumerate(rng.permutation(parts * 500)))
+    docs = spark.createDataFrame([(i, t, "en") for i, t in enumerate([*junk, noise])],
+                                 "doc_id long, text string, lang string")
+    assert by_id(quality.quality_verdicts(docs, model), "base_failed", "kept") == dict.fromkeys(range(31), (False, False))
+
+
 def test_license_names_equal_a_plain_search(spark, odd, none):
     texts = ["Released under the MIT License.", "gnu General-Public license; MIT license mit license", "cc by", None,
              "cc-by-nc 4.0", "the license", "Licensed under the Apache License, Version 2.0.", "GNU\nGENERAL PUBLIC\tLICENSE",
