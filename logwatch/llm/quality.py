@@ -42,8 +42,6 @@ MOST_SYMBOLS = 0.05
 SHORT_TEXT_ROOM = 2.8
 SCRIPTS = {"latin": "[A-Za-z\\u00c0-\\u024f]", "cyrillic": "[\\u0400-\\u04ff]", "greek": "[\\u0370-\\u03ff]",
            "arabic": "[\\u0600-\\u06ff]", "han": "[\\u3040-\\u30ff\\u4e00-\\u9fff]"}
-# Shorter texts give unsteady figures and are judged by the base rules alone.
-LEAST_TOKENS = 50
 NOT_TEXT = bytes(b for b in range(128) if not chr(b).isalnum())
 SYMBOLS = "#*$%&|<>"
 REMEMBERED = 600_000
@@ -160,7 +158,7 @@ def judge(measured: DataFrame) -> DataFrame:
               & (F.col("byte_share") <= most_bytes * (1 + room))
               & (F.col("n_symbols") <= MOST_SYMBOLS * (1 + room) * F.col("word_chars")))
     return measured.withColumn("base_failed", base_failed).withColumn(
-        "kept", ~F.col("base_failed") & (normal | (F.col("n_tokens") < LEAST_TOKENS)))
+        "kept", ~F.col("base_failed") & normal)
 
 
 def quality_verdicts(docs: DataFrame, model_path: str) -> DataFrame:

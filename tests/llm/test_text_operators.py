@@ -154,6 +154,17 @@ def test_common_or_lonely_junk_is_rejected(spark):
     assert by_id(quality.quality_verdicts(docs, model), "base_failed", "kept") == dict.fromkeys(range(31), (False, False))
 
 
+def test_short_texts_are_judged_too(spark):
+    model = os.path.join(TOKENIZERS, "piece_bpe_32k.model")
+    docs = spark.createDataFrame([  # the second and third are made-up noise
+        (1, "We left early because the last train home was already full.", "en"),
+        (2, "We&&& left$$$ early*** because the### last train&&& home was$$$ full.", "en"),
+        (3, "x~ q~ x~ z~ q~ q~ z~ x~ x~ z~ z~ q~ z~ q~ x~ x~", "en")], "doc_id long, text string, lang string")
+    judged = quality.quality_verdicts(docs, model)
+    assert judged.where("n_tokens < 50 and not base_failed").count() == 3
+    assert by_id(judged, "kept") == {1: True, 2: False, 3: False}
+
+
 def test_license_names_equal_a_plain_search(spark, odd, none):
     texts = ["Released under the MIT License.", "gnu General-Public license; MIT license mit license", "cc by", None,
              "cc-by-nc 4.0", "the license", "Licensed under the Apache License, Version 2.0.", "GNU\nGENERAL PUBLIC\tLICENSE",
