@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logwatch.config import work_root
+from logwatch.config import new_run_dir
 from logwatch.llm.arrow import int64, map_slices, read_table
 from logwatch.llm.word_ids import word_ids
 
@@ -184,10 +184,13 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, island_pieces: int
     gives an empty result.
     """
     spark = pieces.sparkSession
-    work_root(spark)
-    # The row number is fixed by the written copy, so a repeated task gives the same one.
-    pieces = pieces.drop("sequence_id", "offset").select(F.struct("*").alias("piece_row")).checkpoint()
-    pieces = pieces.select("piece_row", F.monotonically_increasing_id().alias("row"))
+    # The row number is fixed by the written copy, so a repeated task gives the same one.  It
+    # is stored by column, so that packing reads the lengths alone.
+    copy = new_run_dir(spark, "pieces")
+    (pieces.drop("sequence_id", "offset")
+     .select(F.struct("*").alias("piece_row"), F.monotonically_increasing_id().alias("row"))
+     .write.option("compression", "zstd").parquet(copy))
+    pieces = spark.read.parquet(copy)
     open_rows = pieces.select("row", F.col("piece_row.length").cast("long").alias("length"),
                               F.lit(None).cast("array<long>").alias("pattern"))
     left, islands, first_island, placed = pieces.count(), 0, 0, []
@@ -221,12 +224,13 @@ def sequence_ids(packed: DataFrame) -> DataFrame:
 
 
 def pack_documents(docs: DataFrame, tokenizer_path: str) -> DataFrame:
-    """Every piece of every document with its checksum and its place in a sequence."""
-    pieces = token_pieces(docs, tokenizer_path)
-    return pack_pieces(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
+    """Every piece of every document with its token ids and its place in a sequence."""
+    return pack_pieces(token_pieces(docs, tokenizer_path))
 
 
 def packed_documents(spark: SparkSession, base_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """All documents packed into sequences of 4096 tokens."""
+    """All documents packed into sequences of 4096 tokens, with a checksum in place of each piece's ids."""
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
-    return pack_documents(read_table(spark, base_dir, "documents"), os.path.join(folder, "word_bpe_49k.json"))
+    packed = pack_documents(read_table(spark, base_dir, "documents"), os.path.join(folder, "word_bpe_49k.json"))
+    return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"),
+                         "sequence_id", "offset")

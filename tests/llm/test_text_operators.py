@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import re
 from collections import Counter
+from zlib import crc32
 
 import numpy as np
 import pytest
@@ -67,6 +68,20 @@ def test_packed_pieces_hold_every_token_once(spark, odd, none):
     assert packing.pack_documents(none, path).count() == 0
 
 
+def test_packed_documents_make_up_training_sequences(spark, odd, tmp_path):
+    path = os.path.join(TOKENIZERS, "word_bpe_49k.json")
+    packed = packing.pack_documents(odd, path).checkpoint()
+    sequences = {r.sequence_id: bytes(r.ids) for r in packing.sequence_ids(packed).collect()}
+    rows = packed.collect()
+    assert sum(map(len, sequences.values())) == 4 * sum(r.length for r in rows)
+    for r in rows:
+        assert sequences[r.sequence_id][4 * r.offset:4 * (r.offset + r.length)] == bytes(r.ids)
+    odd.write.parquet(str(tmp_path / "documents.parquet"))
+    sums = packing.packed_documents(spark, str(tmp_path), TOKENIZERS).collect()
+    assert sorted((r.doc_id, r.piece, r.ids_crc32) for r in sums) == sorted(
+        (r.doc_id, r.piece, crc32(r.ids)) for r in rows)
+
+
 def test_packing_needs_no_more_sequences_than_space(spark):
     lengths = np.random.default_rng(3).integers(1, 3000, 2000).tolist()
     pieces = spark.createDataFrame([(n,) for n in lengths], "length long")
