@@ -85,8 +85,10 @@ def mix_sources(docs: DataFrame, weights: DataFrame, share: float = 1.0, most: f
     a source like any other; sources that `weights` lacks, or of size 0, are
     not taken.  Repeated rows are documents of their own.  Equal input and
     `seed` give equal copies.  An empty table gives an empty result.
+
+    `docs` is read several times, but only its three needed columns until the
+    last; write it first if `size` is costly to compute.
     """
-    work_root(docs.sparkSession)
     docs = docs.drop(*ADDED)
     names = docs.columns
     size = F.coalesce(F.col("size"), F.lit(0)).cast("long")
@@ -99,7 +101,7 @@ def mix_sources(docs: DataFrame, weights: DataFrame, share: float = 1.0, most: f
         (bits * 32 + F.expr("shiftright(coalesce(size, 0), greatest(length(bin(coalesce(size, 0))) - 5, 0))")
          ).cast("int").alias("range"),
         F.xxhash64("doc_id").alias("tie"), F.pmod(F.xxhash64("doc_id"), F.lit(SLOTS)).cast("int").alias("slot"))
-    slots = rows.groupBy("key", "range", "slot").agg(F.count(F.lit(1)).alias("docs"), F.sum("n").alias("n")).checkpoint()
+    slots = rows.groupBy("key", "range", "slot").agg(F.count(F.lit(1)).alias("docs"), F.sum("n").alias("n"))
 
     earlier = (Window.unboundedPreceding, -1)
     ranges = slots.groupBy("key", "range").agg(F.sum("docs").alias("docs")).select("key", "range", F.coalesce(
