@@ -138,17 +138,17 @@ def repair_turns(turns: DataFrame) -> DataFrame:
     deleted turn are as they were.  The rows of a conversation follow each
     other in one partition, in order.
 
-    Rows are ordered by `turn` (null first), then role, then a digest of the
-    text.  Null roles and texts count as empty; repeated rows are duplicates;
+    Rows are ordered by `turn` (null first), then role, then text (its first 64
+    characters, then a digest).  Null roles and texts count as empty; repeated rows are duplicates;
     rows without a `conv_id` are one conversation; other columns are not read.
     An empty table gives an empty result.
     """
     role, text = F.coalesce("role", F.lit("")), F.coalesce("text", F.lit(""))
     end = F.rtrim(text, F.lit(BLANKS))
-    order = ["turn", "role", "key"]
-    marks = turns.select("conv_id", "turn", role.alias("role"), F.unhex(F.md5(text)).alias("key"),
+    key = (F.left(text, F.lit(64)).alias("start"), F.unhex(F.md5(text)).alias("key"))
+    marks = turns.select("conv_id", "turn", role.alias("role"), *key,
                          (end == "").alias("blank"), (~F.right(end, F.lit(1)).isin(".", "!", "?")).alias("truncated"))
-    texts = turns.select("conv_id", "turn", role.alias("role"), F.unhex(F.md5(text)).alias("key"), text.alias("text"))
+    texts = turns.select("conv_id", "turn", role.alias("role"), *key, text.alias("text"))
     both = marks.withColumn("again", F.lit(False)).unionByName(texts.withColumn("again", F.lit(True)), allowMissingColumns=True)
     types = pa.schema([("conv_id", pa.int64()), ("turn", pa.int64()), ("fault", pa.string()), ("edit", pa.string()),
                        ("cost", pa.int64()), ("old_role", pa.string()), ("role", pa.string()), ("text", pa.string())])
@@ -175,8 +175,9 @@ def repair_turns(turns: DataFrame) -> DataFrame:
         if repair:
             yield table(list(repair.finish()))
 
-    return (both.select("conv_id", "turn", "role", "key", "blank", "truncated", "text", "again")
-            .repartition("conv_id").sortWithinPartitions("conv_id", "again", *order).mapInArrow(run, EDITS))
+    ordered = both.repartition("conv_id").sortWithinPartitions("conv_id", "again", "turn", "role", "start", "key")
+    return (ordered.select("conv_id", "turn", "role", "key", "blank", "truncated", "text", "again")
+            .mapInArrow(run, EDITS))
 
 
 class Summary:
