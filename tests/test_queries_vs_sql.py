@@ -37,6 +37,7 @@ QUERIES = {
     "digests": ["render_alert_digests", "write_digest_outbox", "deliver_digests",
                 "delivery_status_report", "digest_recipient_summary", "digest_items_extract",
                 "delivery_latency"],
+    "detection": ["alert_detection_delay"],
 }
 
 CASES = [(m, q) for m, names in QUERIES.items() for q in names]
