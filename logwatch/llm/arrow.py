@@ -24,8 +24,8 @@ def once_per_worker(make: Callable) -> Callable:
     return lru_cache(maxsize=1)(make)
 
 
-def map_slices(df: DataFrame, make: Callable[[], Callable[..., dict]], schema: str) -> DataFrame:
-    """`df` mapped slice by slice, where it is read, without a shuffle.
+def map_slices(df: DataFrame, make: Callable[[], Callable[..., dict]], schema: str, rows: int = SLICE_ROWS) -> DataFrame:
+    """`df` mapped in slices of `rows`, where it is read, without a shuffle.
 
     `make()` runs once per task and returns the function to apply.  That
     function gets one Python list per column of `df` and returns a dict of
@@ -35,8 +35,8 @@ def map_slices(df: DataFrame, make: Callable[[], Callable[..., dict]], schema: s
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         apply = make()
         for batch in batches:
-            for start in range(0, batch.num_rows, SLICE_ROWS):
-                part = batch.slice(start, SLICE_ROWS)
+            for start in range(0, batch.num_rows, rows):
+                part = batch.slice(start, rows)
                 yield pa.RecordBatch.from_pydict(apply(*(c.to_pylist() for c in part.columns)))
 
     return df.mapInArrow(run, schema)

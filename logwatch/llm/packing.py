@@ -69,7 +69,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY,
         return apply
 
     return map_slices(docs.select("doc_id", "text"), make,
-                      "doc_id long, piece int, start long, length long, ids binary")
+                      "doc_id long, piece int, start long, length long, ids binary", rows=1500)
 
 
 def best_fit(pieces: list[int], lengths: list[int], bins: list[list[int]], capacity: int) -> list[list[int]]:
