@@ -146,8 +146,8 @@ def rate_shifts(counts: DataFrame, first: dt.date, last: dt.date, weight: float
         cuts = cheapest_cuts(x, xx, 60, weight * variance * np.log(minutes))
         runs = [n[a:b].sum() / (60 * (b - a)) for a, b in zip([0, *cuts], [*cuts, hours], strict=True)]
         start = pd.Timestamp(first)
-        return pd.DataFrame({"app": [rows["app"].iloc[0]] * len(cuts), "shifted_at": [start + pd.Timedelta(hours=c) for c in cuts],
-                             "rate_before": runs[:-1], "rate_after": runs[1:]})
+        return pd.DataFrame({"app": pd.Series([rows["app"].iloc[0]] * len(cuts), dtype=object), "rate_before": runs[:-1], "rate_after": runs[1:],
+                             "shifted_at": pd.to_datetime([start + pd.Timedelta(hours=c) for c in cuts])})
 
     return sums.groupBy("app").applyInPandas(cut, "app string, shifted_at timestamp, rate_before double, rate_after double")
 

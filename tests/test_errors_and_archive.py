@@ -40,3 +40,23 @@ def test_archive_is_updated_once_and_restores_objects(spark, tmp_path):
     assert archive.archive_objects(newer, root) == 1
     assert [tuple(r) for r in archive.restore_object(spark, root, FILE).collect()] == [(1, "new")]
     assert [tuple(r) for r in archive.restore_object(spark, root, other).collect()] == [(1, "é ")]
+
+
+def test_a_stopped_update_loses_nothing(spark, tmp_path, monkeypatch):
+    root = str(tmp_path / "archive")
+    other = FILE.replace("a.log", "b.log")
+    odd = "no-uri.log"  # has neither date nor app
+    archive.archive_objects(spark.createDataFrame([(FILE, 1, "one", EARLY), (odd, 1, "odd", EARLY)], LINES), root)
+    later = spark.createDataFrame([(FILE, 1, "two", LATE), (other, 1, "other", LATE), (odd, 1, "odder", LATE)], LINES)
+    with monkeypatch.context() as m:
+        m.setattr(archive, "merge_snapshot", lambda *_: 1 / 0)  # the update stops after its lines are written
+        with pytest.raises(ZeroDivisionError):
+            archive.archive_objects(later, root)
+
+    def restored():  # the source rows are gone by now
+        return {n: [r["value"] for r in archive.restore_object(spark, root, n).collect()] for n in (FILE, other, odd)}
+
+    assert restored() == {FILE: ["one"], other: [], odd: ["odd"]}
+    assert archive.archive_objects(later, root) == 3
+    assert restored() == {FILE: ["two"], other: ["other"], odd: ["odder"]}
+    assert archive.archive_objects(later, root) == 0
