@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html import unescape
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -14,7 +15,8 @@ HIDDEN = ("script", "style", "template", "noscript", "svg", "iframe", "title", "
 ENDS_BEFORE = {"li": ({"li"}, {"ul", "ol", "menu"}), "tr": ({"tr", "td", "th"}, {"table"}),
                "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"}),
                "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}), "option": ({"option"}, {"select"})}
-MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)(>|\Z)|<[!?/][^>]*(?:>|\Z)",
+# A quote that nothing closes is part of its tag; what has matched is never tried in another way.
+MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?>\"[^\"]*\"|'[^']*'|[^'\">]++|['\"])*+)(>|\Z)|<[!?/][^>]*+(?:>|\Z)",
                     re.S)
 ATTRIBUTE = re.compile(r"([^\s=/\"']+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+)))?")
 
@@ -30,6 +32,7 @@ class Page:
 
     def _read(self, html: str) -> None:
         stack, pending, links, at = [0], [], 0, 0
+        is_open = Counter()  # elements on the stack by name
 
         def flush() -> None:
             text = " ".join("".join(pending).split())
@@ -39,6 +42,7 @@ class Page:
 
         def close(upto: int) -> None:
             flush()
+            is_open.subtract(self.tag[i] for i in stack[upto:])
             del stack[upto:]
 
         while at < len(html):
@@ -62,7 +66,7 @@ class Page:
                 if tag in VOID:
                     pending.append(" ")
             elif found[1]:
-                for depth in range(len(stack) - 1, 0, -1):
+                for depth in range(len(stack) - 1, 0, -1) if is_open[tag] else ():
                     if self.tag[stack[depth]] == tag:
                         close(depth)
                         break
@@ -76,12 +80,15 @@ class Page:
                         break
                     if name in ends or depth == len(stack) - 1 and name == "p":
                         close(depth)
+                    elif not any(is_open[end] for end in ends):
+                        break
                 self.tag.append(tag)
                 self.attributes.append(found[3])
                 self.parent.append(stack[-1])
                 self.tags_inside.append(1)
                 self.link_chars.append(0)
                 stack.append(len(self.tag) - 1)
+                is_open[tag] += 1
         flush()
 
 

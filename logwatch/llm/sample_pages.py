@@ -90,7 +90,21 @@ class _Writer:
             self.prose(False, 1, 2))) for _ in range(self.rng.integers(1, 6)))
         return self.element(self.pick(COMMENTS), f"<h3>{self.words(1, 3)}</h3>" * self.chance(0.6) + posts)
 
+    def short_page(self) -> str:
+        """A few paragraphs, with or without a heading, an element around them and a menu or footer."""
+        text = [self.element("p", self.words(1, 25), True) for _ in range(self.rng.integers(1, 4))]
+        if self.chance(0.4):
+            text.insert(0, self.element(self.pick(("h1", "h1", "h2")), self.words(1, 6), True))
+        main = "".join(text)
+        if self.chance(0.8):
+            main = self.element(self.pick(MAIN), main)
+        before = self.element(self.pick(MENUS), self.links(2, 8)) * self.chance(0.5)
+        after = self.element(self.pick(FOOTERS), self.words(2, 12)) * self.chance(0.5)
+        return f"<html><body>{before}{main}{after}</body></html>"
+
     def page(self) -> str:
+        if self.chance(0.2):
+            return self.short_page()
         heading = self.element("h1", self.words(2, 12), True)
         body = self.prose(True, 1, 14)
         if self.chance(0.3):  # a very short text is main text too

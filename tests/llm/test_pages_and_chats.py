@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 from hashlib import sha256
 
 import pytest
@@ -28,6 +29,28 @@ def test_held_out_pages(model):
     assert right >= 190
 
 
+MENU = "<nav><ul><li><a href=/>Home</a></li><li><a href=/>News</a></li><li><a href=/>About us</a></li></ul></nav>"
+
+
+@pytest.mark.parametrize("n", [1, 2, 3])
+@pytest.mark.parametrize("around", ["<article>{}</article>", "<html><body>{}</body></html>", "<h1>Harbour news</h1>{}",
+                                    "<body><main><h1>Harbour news</h1>{}</main></body>", MENU + "<article>{}</article>",
+                                    "<body>" + MENU + "<div class=content>{}</div><footer>Imprint and contact</footer></body>"])
+def test_short_articles_come_out_whole(model, around, n):
+    text = ["The ferry leaves at nine.", "Bring a warm coat, since the wind is cold out there.", "Tickets are sold on board."][:n]
+    heading = ["Harbour news"] if "<h1>" in around else []
+    page = around.format("".join(f"<p>{t}</p>" for t in text))
+    assert extraction.main_texts([page], model) == ["\n".join(heading + text)]
+
+
+@pytest.mark.parametrize("page", ["<a " * 330_000 + "\"", "<div>" * 90_000 + "</p></section>" * 40_000, "<p '" * 250_000,
+                                  "<li>" * 250_000, "<!--" * 250_000, "</" * 500_000], ids=lambda p: p[:5])
+def test_broken_pages_of_a_megabyte_take_seconds(page):
+    start = time.process_time()
+    Page(page)
+    assert time.process_time() - start < 20
+
+
 def test_extraction_of_odd_pages(spark, model):
     page = ("<html><head><title>t</title><script>var a = '</p>';</script></head><body><nav><ul><li><a href=/>Home</a></li>"
             "<li><a href=/>News</a></li></ul></nav><article><h1>Big &amp; small</h1><p>First  <b>bold</b>\n text of some length "
