@@ -40,9 +40,15 @@ def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates, that with the least id."""
+    """One document of each group of near-duplicates, that with the least id.
+
+    Documents that share an id, or have none, are told apart by their text, so
+    none goes but for a near-duplicate; at worst such a group keeps several.
+    """
     first = near_duplicates(docs).where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    return _only(docs, first, "left_semi").dropDuplicates(["doc_id"])
+    kept = _only(docs, first, "left_semi")
+    named = kept.withColumn("_text_hash", F.xxhash64("text"))
+    return named.dropDuplicates(["doc_id", "_text_hash"]).drop("_text_hash")
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
