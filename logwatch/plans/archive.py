@@ -6,8 +6,6 @@ number and unchanged text, so any object can be restored line by line.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +13,7 @@ from logwatch.config import new_run_dir, work_root
 from logwatch.functions import paths as P
 from logwatch.operators import lines as OL
 from logwatch.plans.duckdb_sql import with_lines
-from logwatch.sinks.tables import merge_snapshot, overwrite_partitions, read_snapshot
+from logwatch.sinks.tables import read_places, replace_places
 from logwatch.sources import tables
 
 PARTITION = ["log_date", "app"]
@@ -26,25 +24,16 @@ SCHEMA = ("source_file STRING, file_modified_at TIMESTAMP, line_no BIGINT, value
 
 def read_archive(spark: SparkSession, root: str) -> DataFrame:
     """All archived lines; empty if nothing was archived yet."""
-    index = read_snapshot(spark, f"{root}/index")
-    if index is None:
-        return spark.createDataFrame([], SCHEMA)
-    stored = spark.read.schema(SCHEMA + ", stored_by STRING").parquet(f"{root}/lines")
-    # Updates that hold nothing current are not read: the join prunes them by their folder.
-    current = (stored["stored_by"] == index["stored_by"]) & stored["log_date"].eqNullSafe(index["log_date"]) \
-        & stored["app"].eqNullSafe(index["app"])
-    return stored.join(index, current, "left_semi").select(*COLUMNS)
+    return read_places(spark, root, SCHEMA, PARTITION)
 
 
 def archive_objects(raw: DataFrame, root: str) -> int:
     """Bring the archive at `root` up to date with `raw`; returns how many objects were written.
 
     Only dates and apps with a new object or a later version are written
-    again, with what they already held.  They go to a folder of their own, and
-    the index, which says where each date and app is stored, changes last.  So
-    an update that stops half-way leaves the archive as it was, and a rerun
-    writes what is missing.  Nothing is written when all versions are archived.
-    Replaced files are left in place for whoever still reads them.
+    again, with what they already held.  An update that stops half-way leaves
+    the archive as it was, and a rerun writes what is missing.  Nothing is
+    written when all versions are archived.
     """
     spark = raw.sparkSession
     work_root(spark)
@@ -57,23 +46,13 @@ def archive_objects(raw: DataFrame, root: str) -> int:
     if not written:
         return 0
     places = new.select(*PARTITION).distinct().alias("p")
-
-    def in_places(rows: DataFrame, how: str) -> DataFrame:
-        same = F.col("a.log_date").eqNullSafe(F.col("p.log_date")) & F.col("a.app").eqNullSafe(F.col("p.app"))
-        return rows.alias("a").join(places, same, how)
-
-    kept = in_places(archive, "left_semi").join(new.select("source_file"), "source_file", "left_anti")
+    same_place = F.col("a.log_date").eqNullSafe(F.col("p.log_date")) & F.col("a.app").eqNullSafe(F.col("p.app"))
+    kept = (archive.alias("a").join(places, same_place, "left_semi")
+            .join(new.select("source_file"), "source_file", "left_anti"))
     lines = raw.join(OL.sized_side(new, "source_file"), ["source_file", "file_modified_at"])
     # Stored copies of a line are equal, so they are dropped by their whole row.
     wanted = kept.select(*COLUMNS).unionByName(lines.select(*COLUMNS).distinct())
-    update = uuid.uuid4().hex
-    overwrite_partitions(wanted.withColumn("stored_by", F.lit(update)), f"{root}/lines", ["stored_by", *PARTITION],
-                         sort_by=["source_file", "line_no"])
-    index = places.select(*PARTITION, F.lit(update).alias("stored_by"))
-    before = read_snapshot(spark, f"{root}/index")
-    if before is not None:
-        index = index.unionByName(in_places(before, "left_anti").select(*index.columns))
-    merge_snapshot(spark, f"{root}/index", index, PARTITION)
+    replace_places(wanted, places, root, PARTITION, sort_by=["source_file", "line_no"])
     return written
 
 

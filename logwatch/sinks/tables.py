@@ -11,8 +11,10 @@ from __future__ import annotations
 
 import os
 import re
+import uuid
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType
 
@@ -115,3 +117,35 @@ def merge_snapshot(spark: SparkSession, root: str, wanted: DataFrame, keys: list
     nxt = max(_snapshots(spark, root, complete=False), default=-1) + 1
     wanted.write.mode("errorifexists").parquet(os.path.join(root, f"v={nxt}"))
     return {"inserted": inserted, "updated": updated, "deleted": deleted, "snapshot": nxt}
+
+
+def _same(a: DataFrame, b: DataFrame, columns: list[str]) -> Column:
+    """Rows of `a` and `b` agree in `columns`; null agrees with null."""
+    return reduce(Column.__and__, (a[c].eqNullSafe(b[c]) for c in columns))
+
+
+def read_places(spark: SparkSession, root: str, schema: str, keys: list[str]) -> DataFrame:
+    """The current rows of a table that `replace_places` keeps at `root`; empty if there is none."""
+    index = read_snapshot(spark, f"{root}/index")
+    if index is None:
+        return spark.createDataFrame([], schema)
+    stored = spark.read.schema(schema + ", stored_by STRING").parquet(f"{root}/rows")
+    # Updates that hold nothing current are not read: the join prunes them by their folder.
+    current = (stored["stored_by"] == index["stored_by"]) & _same(stored, index, keys)
+    return stored.join(index, current, "left_semi").drop("stored_by")
+
+
+def replace_places(rows: DataFrame, places: DataFrame, root: str, keys: list[str], sort_by: list[str]) -> None:
+    """Make `rows` all that the table at `root` holds in `places(*keys)`; other places stay as they are.
+
+    The rows go to a folder of their own, and the index, which says where each
+    place is stored, changes last.  So a stopped update leaves the table as it
+    was.  Replaced files are left for whoever still reads them.
+    """
+    spark, update = rows.sparkSession, uuid.uuid4().hex
+    overwrite_partitions(rows.withColumn("stored_by", F.lit(update)), f"{root}/rows", ["stored_by", *keys], sort_by=sort_by)
+    index = places.select(*keys).distinct()
+    before = read_snapshot(spark, f"{root}/index")
+    kept = None if before is None else before.join(index, _same(before, index, keys), "left_anti")
+    index = index.withColumn("stored_by", F.lit(update))
+    merge_snapshot(spark, f"{root}/index", index if kept is None else index.unionByName(kept), keys)

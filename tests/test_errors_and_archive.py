@@ -8,6 +8,7 @@ import pytest
 from conftest import assert_same, data_dir
 
 from logwatch.plans import archive, errors
+from logwatch.sinks import tables as store
 from logwatch.sources import tables
 
 LINES = "source_file string, line_no long, value string, file_modified_at timestamp"
@@ -49,7 +50,7 @@ def test_a_stopped_update_loses_nothing(spark, tmp_path, monkeypatch):
     archive.archive_objects(spark.createDataFrame([(FILE, 1, "one", EARLY), (odd, 1, "odd", EARLY)], LINES), root)
     later = spark.createDataFrame([(FILE, 1, "two", LATE), (other, 1, "other", LATE), (odd, 1, "odder", LATE)], LINES)
     with monkeypatch.context() as m:
-        m.setattr(archive, "merge_snapshot", lambda *_: 1 / 0)  # the update stops after its lines are written
+        m.setattr(store, "merge_snapshot", lambda *_: 1 / 0)  # the update stops after its lines are written
         with pytest.raises(ZeroDivisionError):
             archive.archive_objects(later, root)
 

@@ -38,6 +38,7 @@ QUERIES = {
                 "delivery_status_report", "digest_recipient_summary", "digest_items_extract",
                 "delivery_latency"],
     "detection": ["alert_detection_delay"],
+    "search": ["search_log_messages"],
 }
 
 CASES = [(m, q) for m, names in QUERIES.items() for q in names]
