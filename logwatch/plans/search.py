@@ -121,7 +121,7 @@ def search_log_messages(spark: SparkSession, base_dir: str, phrases: Sequence[st
 SEARCH_LOG_MESSAGES_SQL = r"""
 WITH v AS (SELECT source_file, max(file_modified_at) AS file_modified_at FROM log_lines GROUP BY 1),
 l AS (SELECT DISTINCT source_file, line_no, value FROM log_lines JOIN v USING (source_file, file_modified_at)),
+w AS (SELECT *, ' ' || regexp_replace(lower(value), '[^\p{L}\p{Nd}]+', ' ', 'g') || ' ' AS words FROM l),
 p AS (SELECT unnest(['connection pool exhausted', 'read timed out', 'délai dépassé', 'upstream timeout after']) AS phrase)
-SELECT phrase, source_file, line_no, value FROM l JOIN p ON regexp_matches(
-    lower(value), '(^|[^\p{L}\p{Nd}])' || replace(phrase, ' ', '[^\p{L}\p{Nd}]+') || '($|[^\p{L}\p{Nd}])')
+SELECT phrase, source_file, line_no, value FROM w JOIN p ON contains(words, ' ' || phrase || ' ')
 """

@@ -186,12 +186,14 @@ def start_window_counts(lines: DataFrame, out_dir: str, checkpoint: str,
                  if prev is not None else None)
         carry_col = F.lit(carry).cast("long")
         per_file = alerts.groupBy("source_file", "file_modified_at").agg(F.max("t").alias("_fmax"))
-        # Versions in arrival order; the window runs over one row per version.
-        order = Window.orderBy("file_modified_at", "source_file").rowsBetween(
-            Window.unboundedPreceding, -1)
-        marks = (per_file.withColumn("_before", F.max("_fmax").over(order))
-                 .select("source_file", (F.greatest("_before", carry_col) - delay_ms).alias("_wm"),
-                         "_fmax"))
+        # Versions in arrival order: first within each minute of arrival, then over one row per minute.
+        earlier = (Window.unboundedPreceding, -1)
+        per_file = per_file.withColumn("_minute", F.date_trunc("minute", "file_modified_at"))
+        within = Window.partitionBy("_minute").orderBy("file_modified_at", "source_file").rowsBetween(*earlier)
+        minutes = per_file.groupBy("_minute").agg(F.max("_fmax").alias("_most")).select(
+            "_minute", F.max("_most").over(Window.orderBy("_minute").rowsBetween(*earlier)).alias("_carry"))
+        marks = (per_file.withColumn("_within", F.max("_fmax").over(within)).join(minutes, "_minute")
+                 .select("source_file", (F.greatest("_within", "_carry", carry_col) - delay_ms).alias("_wm"), "_fmax"))
         tagged = alerts.join(marks.select("source_file", "_wm"), "source_file", "left")
         late = F.col("_wm").isNotNull() & (F.col("t") < F.col("_wm"))
         B.write_batch(tagged.where(late).groupBy("source_file").agg(
