@@ -6,28 +6,33 @@ that don't overlap, found by running Karp-Rabin hashes.  An item counts as
 leaked when the marked passages cover enough of it, in whatever order they
 stand.
 
-The benchmark is read in blocks of bounded size.  Each block is sent to all
-tasks and held against every document where the document is read, so the
-corpus is never shuffled and a passage found in a third of it is no hot key.
+Every document is read once.  A bitmap of the benchmark's seeds, of bounded
+size, tells where it is read which of its seeds can match, so only those are
+shuffled to the join.  A benchmark too large for the bitmap lets more seeds
+through and changes no result.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
-from logwatch.llm.arrow import int64, map_slices, read_table
+from logwatch.config import work_root
+from logwatch.llm.arrow import int64, map_slices, once_per_worker, read_table
 from logwatch.llm.licenses import words_of
 
 SEED_WORDS = 5
 COVERAGE = 0.6
-# Characters of benchmark text held against the documents at once.
-BLOCK_CHARS = 16_000_000
+# The bitmap of seeds has 2 ** 28 bits (32 MB) at most, and for a small benchmark 1,024 bits a seed.
+FILTER_BITS = 28
+BITS_PER_SEED = 1024
+BLOCK_BITS = 1 << 15  # in one value of bitmap_construct_agg
+REMEMBERED = 500_000
 PRIME = (1 << 61) - 1
 RADIX = 1_000_003
 
@@ -84,55 +89,92 @@ def tile(item: list[int], text: list[int], least: int = SEED_WORDS) -> list[tupl
     return tiles
 
 
-class Benchmark:
-    """One block of benchmark items, indexed by the hashes of their seeds."""
-
-    def __init__(self, items: list[tuple], seed_words: int):
-        self.size = seed_words
-        self.code: dict[bytes, int] = {}
-        self.items = []
-        self.seeds: dict[int, set[int]] = defaultdict(set)
-        self.weights = np.random.default_rng(0).integers(1, 2**63, seed_words, dtype=np.uint64) | np.uint64(1)
-        for item_id, text in items:
-            codes = [self.code.setdefault(w, len(self.code)) for w in words_of((text or "").lower())]
-            for seed in self.hashes(np.array(codes, dtype=np.int64)).tolist():
-                self.seeds[seed].add(len(self.items))
-            self.items.append((item_id, codes))
-        self.known = np.array(sorted(self.seeds), dtype=np.uint64)
-
-    def hashes(self, codes: np.ndarray) -> np.ndarray:
-        n = max(0, len(codes) - self.size + 1)
-        spread = (codes + 2).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-        spread ^= spread >> np.uint64(29)
-        return sum((spread[i:i + n] * w for i, w in enumerate(self.weights)), np.zeros(n, dtype=np.uint64))
-
-    def leaks(self, text: str | None):
-        """`(item_id, words covered, words of the item, tiles)` of each item that shares a seed."""
+class Seeds(dict):
+    """Hashes of runs of `size` words; remembers the hash of each word."""
+
+    def __init__(self, size: int):
+        super().__init__()
+        self.weights = np.random.default_rng(0).integers(1, 2**63, size, dtype=np.uint64) | np.uint64(1)
+
+    def __missing__(self, word):
+        self[word] = value = xxh64_intdigest(word)
+        return value
+
+    def of(self, text: str | None) -> np.ndarray:
+        """The hash of the run that starts at each word of `text`."""
+        if len(self) > REMEMBERED:
+            self.clear()
         words = words_of((text or "").lower())
-        codes = np.fromiter((self.code.get(w, -1) for w in words), dtype=np.int64, count=len(words))
-        hashes = self.hashes(codes)
-        if not len(self.known) or not len(hashes):
-            return
-        near = np.minimum(np.searchsorted(self.known, hashes), len(self.known) - 1)
-        hits = np.flatnonzero(self.known[near] == hashes)
-        places = defaultdict(list)
-        for at in hits.tolist():
-            for number in self.seeds[int(hashes[at])]:
-                places[number].append(at)
-        for number, starts in places.items():
-            item_id, item = self.items[number]
-            passages, end = [], 0  # the shared words only, with a gap where others stood between
-            for at in starts:
-                if at > end:
-                    passages.append(-1)
-                passages += codes[max(at, end):at + self.size].tolist()
-                end = at + self.size
-            tiles = tile(item, passages, self.size)
-            yield item_id, sum(n for _, _, n in tiles), len(item), len(tiles)
+        codes = np.fromiter(map(self.__getitem__, words), dtype=np.uint64, count=len(words))
+        n = max(0, len(codes) - len(self.weights) + 1)
+        return sum((codes[i:i + n] * w for i, w in enumerate(self.weights)), np.zeros(n, dtype=np.uint64))
+
+
+@once_per_worker
+def seeds_of(size: int) -> Seeds:
+    return Seeds(size)
+
+
+def seed_bitmap(seeds: DataFrame, most_bits: int) -> np.ndarray:
+    """A bitmap with a bit for the leading bits of every `seed`; its length is a power of two."""
+    wanted = max(BLOCK_BITS, BITS_PER_SEED * seeds.count())
+    bits = min(most_bits, (wanted - 1).bit_length())
+    bit = F.shiftrightunsigned("seed", 64 - bits)
+    blocks = seeds.groupBy(F.floor(bit / BLOCK_BITS).alias("block")).agg(
+        F.bitmap_construct_agg(bit % BLOCK_BITS).alias("bits"))
+    bitmap = np.zeros((1 << bits) // BLOCK_BITS * (BLOCK_BITS // 8), dtype=np.uint8).reshape(-1, BLOCK_BITS // 8)
+    for block, values in blocks.toLocalIterator():
+        bitmap[block] = np.frombuffer(values, dtype=np.uint8)
+    return bitmap.ravel()
+
+
+def possible_hits(docs: DataFrame, bitmap: np.ndarray, seed_words: int) -> DataFrame:
+    """`doc_id, text_hash, at, seed`: each run of words whose bit is set, and the word it starts at."""
+    shift = np.uint64(64 - (8 * len(bitmap) - 1).bit_length())
+
+    def make():
+        seeds = seeds_of(seed_words)
+
+        def apply(ids, hashes, texts):
+            found = []
+            for text in texts:
+                runs = seeds.of(text)
+                bit = runs >> shift
+                at = np.flatnonzero(bitmap[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1)
+                found.append((at, runs[at].view(np.int64)))
+            times = [len(at) for at, _ in found]
+            rows = np.repeat(np.arange(len(texts)), times)
+            at, runs = (np.concatenate(c) for c in zip(*found, strict=True))
+            return {"doc_id": int64(ids).take(pa.array(rows)), "text_hash": int64(hashes).take(pa.array(rows)),
+                    "at": int64(at), "seed": int64(runs)}
+        return apply
+
+    return map_slices(docs.select("doc_id", F.xxhash64("text"), "text"), make,
+                      "doc_id long, text_hash long, at long, seed long")
+
+
+def covered_words(item: str, hits: list[tuple[int, int]], seeds: Seeds) -> tuple[int, int, int]:
+    """Words of `item` found in a document, all its words, and the tiles they make up.
+
+    `hits` are the places in the document, in order, and hashes of the seeds both share.
+    """
+    code: dict = {}
+    words = [code.setdefault(w, len(code)) for w in words_of(item.lower())]
+    size = len(seeds.weights)
+    place = {seed: i for i, seed in enumerate(seeds.of(item).view(np.int64).tolist())}
+    passages, end = [], 0  # the shared words only, with a gap where others stood between
+    for at, seed in hits:
+        if at > end:
+            passages.append(-1)
+        run = words[place[seed]:place[seed] + size]
+        passages += run[max(end - at, 0):]
+        end = at + size
+    tiles = tile(words, passages, size)
+    return sum(n for _, _, n in tiles), len(words), len(tiles)
 
 
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, seed_words: int = SEED_WORDS,
-                    coverage: float = COVERAGE, block_chars: int = BLOCK_CHARS) -> DataFrame:
+                    coverage: float = COVERAGE, filter_bits: int = FILTER_BITS) -> DataFrame:
     """`doc_id, item_id, coverage, n_tiles`: each document and the items it leaks.
 
     `coverage` is the share of the item's words found in the document in runs
@@ -142,29 +184,42 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, seed_words: int = SEE
     `doc_id`, `text` and `item_id`, `text` are read.  Without items or
     documents the result is empty.
     """
-    benchmark = benchmark.select("item_id", "text").where("text is not null").distinct()
-    chars = benchmark.agg(F.sum(F.length("text"))).first()[0] or 0
-    blocks = -(-chars // block_chars) or 1
-
-    def held_against(block: int) -> DataFrame:
-        part = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block
-        items = [tuple(r) for r in benchmark.where(part).collect()]
-
-        def make():
-            index = Benchmark(items, seed_words)
-
-            def apply(ids, texts):
-                rows = [(doc_id, item_id, covered / n, tiles) for doc_id, text in zip(ids, texts, strict=True)
-                        for item_id, covered, n, tiles in index.leaks(text) if covered >= coverage * n]
-                doc, item, share, tiles = zip(*rows, strict=True) if rows else ((), (), (), ())
-                return {"doc_id": int64(doc), "item_id": int64(item), "coverage": pa.array(share, pa.float64()),
-                        "n_tiles": int64(tiles)}
-            return apply
-
-        return map_slices(docs.select("doc_id", "text"), make,
-                          "doc_id long, item_id long, coverage double, n_tiles long")
-
-    return reduce(DataFrame.unionAll, map(held_against, range(blocks)))
+    work_root(docs.sparkSession)
+    items = benchmark.select("item_id", "text").where("text is not null").distinct().withColumn(
+        "item", F.xxhash64("item_id", "text"))
+
+    def make_seeds():
+        seeds = seeds_of(seed_words)
+
+        def apply(numbers, texts):
+            found = [(n, seed) for n, t in zip(numbers, texts, strict=True) for seed in set(seeds.of(t).view(np.int64).tolist())]
+            return {"item": int64([n for n, _ in found]), "seed": int64([seed for _, seed in found])}
+        return apply
+
+    seeds = map_slices(items.select("item", "text"), make_seeds, "item long, seed long").checkpoint()
+    hits = possible_hits(docs, seed_bitmap(seeds, filter_bits), seed_words)
+    # Copies of a row count once from here on, so many of them are no large group.
+    hits = hits.groupBy("doc_id", "text_hash", "at", "seed").agg(F.count(F.lit(1)).alias("copies"))
+    pairs = (hits.join(seeds, "seed").groupBy("doc_id", "text_hash", "copies", "item")
+             .agg(F.sort_array(F.collect_list(F.struct("at", "seed"))).alias("hits")))
+
+    def make():
+        seeds = seeds_of(seed_words)
+
+        def apply(ids, copies, item_ids, texts, hits):
+            rows = []
+            for doc_id, n, item_id, text, shared in zip(ids, copies, item_ids, texts, hits, strict=True):
+                covered, words, tiles = covered_words(text, [(h["at"], h["seed"]) for h in shared], seeds)
+                if covered >= coverage * words:
+                    rows.append((doc_id, n, item_id, covered / words, tiles))
+            doc, n, item, share, tiles = zip(*rows, strict=True) if rows else ((), (), (), (), ())
+            return {"doc_id": int64(doc), "copies": int64(n), "item_id": int64(item),
+                    "coverage": pa.array(share, pa.float64()), "n_tiles": int64(tiles)}
+        return apply
+
+    leaks = map_slices(pairs.join(items, "item").select("doc_id", "copies", "item_id", "text", "hits"), make,
+                       "doc_id long, copies long, item_id long, coverage double, n_tiles long")
+    return leaks.withColumn("copies", F.explode(F.sequence(F.lit(1), "copies"))).drop("copies")
 
 
 def leaked_documents(spark: SparkSession, base_dir: str) -> DataFrame:

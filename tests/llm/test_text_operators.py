@@ -204,26 +204,52 @@ def test_benchmark_items_are_found_whole_and_reordered(spark, odd, none):
     docs = spark.createDataFrame([
         (1, "Before, " + ", ".join(words).upper() + " after"), (2, " ".join(words[20:] + ["gap"] + words[:20])),
         (3, " ".join(words[:10])), (4, " ".join(words[::-1])), (5, "again " * 500), (6, None)], "doc_id long, text string")
-    for block_chars in (1 << 20, 100):
-        found = decontamination.benchmark_leaks(docs, benchmark, block_chars=block_chars).collect()
-        assert sorted((r["doc_id"], r["item_id"], r["n_tiles"]) for r in found) == [(1, 1, 1), (2, 1, 2), (5, 4, 1)]
+    found = decontamination.benchmark_leaks(docs.unionAll(docs.where("doc_id = 2")), benchmark).collect()
+    assert sorted((r["doc_id"], r["item_id"], r["n_tiles"]) for r in found) == [(1, 1, 1), (2, 1, 2), (2, 1, 2), (5, 4, 1)]
     assert decontamination.benchmark_leaks(odd, benchmark).count() == 0
     assert decontamination.benchmark_leaks(none, benchmark).count() == 0
     assert decontamination.benchmark_leaks(docs, benchmark.limit(0)).count() == 0
 
 
+def exhaustive_tiling(item: list, text: list, least: int) -> int:
+    """Words covered when every common passage is tried, the longest first."""
+    free_item, free_text, covered = set(range(len(item))), set(range(len(text))), 0
+    for size in range(len(item), least - 1, -1):
+        for i in range(len(item) + 1 - size):
+            for j in range(len(text) + 1 - size):
+                if item[i:i + size] == text[j:j + size]:
+                    a, b = set(range(i, i + size)), set(range(j, j + size))
+                    if a <= free_item and b <= free_text:
+                        free_item, free_text, covered = free_item - a, free_text - b, covered + size
+    return covered
+
+
+def test_leaks_equal_tiling_every_pair(spark):
+    rng = np.random.default_rng(9)
+    items = [rng.integers(0, 50, rng.integers(3, 30)).tolist() for _ in range(12)]
+    texts = []
+    for i in range(60):
+        item = items[i % 12]
+        cut = int(rng.integers(0, len(item)))
+        texts.append([*rng.integers(0, 50, 8), *item[cut:], *rng.integers(0, 50, i % 3), *item[:cut - i % 5]])
+
+    def table(rows, name):
+        return spark.createDataFrame([(i, " ".join(f"w{w}" for w in r)) for i, r in enumerate(rows)], f"{name} long, text string")
+
+    want = {(d, i): exhaustive_tiling(item, text, 5) / len(item) for d, text in enumerate(texts) for i, item in enumerate(items)}
+    want = {pair: share for pair, share in want.items() if share >= 0.6}
+    assert 20 < len(want) < 60
+    for filter_bits in (15, 28):  # the smaller one lets many seeds through that match nothing
+        found = decontamination.benchmark_leaks(table(texts, "doc_id"), table(items, "item_id"), filter_bits=filter_bits)
+        assert {(r["doc_id"], r["item_id"]): r["coverage"] for r in found.collect()} == want
+
+
 def test_tiles_cover_as_much_as_exhaustive_tiling():
     rng = np.random.default_rng(5)
     for _ in range(200):
         item, text = (rng.integers(0, 3, n).tolist() for n in (12, 25))
         tiles = decontamination.tile(item, text, 3)
-        free_item, free_text, want = set(range(12)), set(range(25)), 0
-        for size in range(12, 2, -1):
-            for i in range(13 - size):
-                for j in range(26 - size):
-                    a, b = set(range(i, i + size)), set(range(j, j + size))
-                    if a <= free_item and b <= free_text and item[i:i + size] == text[j:j + size]:
-                        free_item, free_text, want = free_item - a, free_text - b, want + size
+        want = exhaustive_tiling(item, text, 3)
         assert all(item[i:i + n] == text[j:j + n] for i, j, n in tiles)
         assert sum(n for _, _, n in tiles) == want
 
