@@ -9,6 +9,7 @@ from zlib import crc32
 
 import numpy as np
 import pytest
+import xxhash
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
@@ -90,12 +91,22 @@ def test_packing_needs_no_more_sequences_than_space(spark):
     assert packed.sequence_id.nunique() <= 1.02 * sum(lengths) / 4096 + 1
 
 
+def plain_fingerprint(text: str | None) -> int:
+    """Each bit in turn, set if over half of all three-word shingles have it in their XXH64 of seed 42."""
+    lower = "".join(chr(ord(c) + 32) if "A" <= c <= "Z" else c for c in text or "")
+    words = re.findall(r"[^\x20\x09-\x0D]+", lower)
+    shingles = [" ".join(words[i:i + 3]) for i in range(max(1, len(words) - 2))] if words else []
+    hashes = [xxhash.xxh64(s.encode(), seed=42).intdigest() for s in shingles]
+    return sum(1 << bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes))
+
+
 def test_simhash_components_equal_brute_force(spark, odd, none):
     base = " ".join(f"w{i}" for i in range(400))
     texts = [*ODD, *(base + f" tail{i}" for i in range(12)), base, base, "quite another text of its own"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = simhash.near_duplicates(docs).toPandas().set_index("doc_id").sort_index()
-    prints = [simhash.fingerprint(t) for t in texts]
+    prints = [plain_fingerprint(t) for t in texts]
+    assert [f % (1 << 64) for f in found.fingerprint.tolist()] == prints
     least = list(range(len(texts)))
     for _ in texts:
         least = [min(least[j] for j in range(len(texts)) if (prints[i] ^ prints[j]).bit_count() <= 3)
@@ -118,6 +129,26 @@ def test_lines_lose_later_copies_of_passages_only(spark, odd, none):
     assert line_dedup.remove_repeated_lines(none).count() == 0
 
 
+def test_removed_lines_equal_a_plain_search(spark):
+    rng = np.random.default_rng(6)
+    lines = ["alpha", " beta", "gamma\t", "delta", "", "beta ", "  "]
+    texts = ["\n".join(rng.choice(lines, rng.integers(1, 14))) for _ in range(80)]
+    texts += ["\n".join(f"only {i} {j}" for j in range(5)) for i in range(5)]
+    seen, want = set(), {}
+    for doc_id, text in enumerate(texts):
+        split = text.split("\n")
+        filled = [i for i, line in enumerate(split) if line.strip()]
+        gone = set()
+        for i in range(len(filled) - 2):
+            window = tuple(split[n].strip() for n in filled[i:i + 3])
+            if window in seen:
+                gone.update(filled[i:i + 3])
+            seen.add(window)
+        want[doc_id] = "\n".join(line for i, line in enumerate(split) if i not in gone)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(7)
+    assert by_id(line_dedup.remove_repeated_lines(docs), "text") == want
+
+
 def test_quality_counts_and_verdicts(spark, odd, none):
     model = os.path.join(TOKENIZERS, "piece_bpe_32k.model")
     assert SentencePieceProcessor(model_file=model).vocab_size() == 32_000
@@ -180,7 +211,28 @@ def test_short_texts_are_judged_too(spark):
     assert by_id(judged, "kept") == {1: True, 2: False, 3: False}
 
 
-def test_license_names_equal_a_plain_search(spark, odd, none):
+def test_license_names_equal_a_plain_search(spark):
+    phrases = {"gnu general public license": "gpl", "apache license": "apache", "cc by": "cc-by", "mit license": "mit"}
+    rng = np.random.default_rng(7)
+    parts = ["gnu", "General", "public", "LICENSE", "apache", "mit", "cc", "by", "é", "x1", *phrases]
+    texts = ["".join(str(w) + rng.choice([" ", "\n", ", ", "-", ""], p=[0.6, 0.1, 0.1, 0.1, 0.1]) for w in rng.choice(parts, 25))
+             for _ in range(300)]
+
+    def plain(text):
+        lower = "".join(chr(ord(c) + 32) if "A" <= c <= "Z" else c for c in text)
+        words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lower)
+        places = [(i, label) for phrase, label in phrases.items() for i in range(len(words))
+                  if words[i:i + phrase.count(" ") + 1] == phrase.split()]
+        starts = [i for i, _ in places]
+        return (len(words), len(places), min(starts, default=None), max(starts, default=None),
+                ",".join(sorted({label for _, label in places})))
+
+    found = licenses.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert by_id(found, "n_words", "n_base", "first_word", "last_word", "base_labels") == {
+        i: plain(t) for i, t in enumerate(texts)}
+
+
+def test_license_names_and_texts(spark, odd, none):
     texts = ["Released under the MIT License.", "gnu General-Public license; MIT license mit license", "cc by", None,
              "cc-by-nc 4.0", "the license", "Licensed under the Apache License, Version 2.0.", "GNU\nGENERAL PUBLIC\tLICENSE",
              "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
