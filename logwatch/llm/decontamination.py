@@ -32,7 +32,7 @@ COVERAGE = 0.6
 FILTER_BITS = 28
 BITS_PER_SEED = 1024
 BLOCK_BITS = 1 << 15  # in one value of bitmap_construct_agg
-REMEMBERED = 500_000
+REMEMBERED = 100_000
 PRIME = (1 << 61) - 1
 RADIX = 1_000_003
 
