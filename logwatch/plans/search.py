@@ -1,8 +1,10 @@
 """Find the log lines that hold a phrase, from a word index instead of the lines.
 
-The index lists, for each word and line, where in the line the word stands.  It
-grows by segments: new files add one of their own, sorted by word and dealt
-into buckets, and nothing stored before is read or written again.  A list of
+The index lists, for each word, the lines and the places in them where it stands.
+It grows by segments: new files add one of their own, and nothing stored before is
+read or written again.  A segment consists of files sorted by word, each over a
+share of the new lines that one task can sort in memory, so that only the lines
+are shuffled and never the many times larger list of their words.  A list of
 files says which version of each file counts, so a later version hides the
 entries of the one before it.  A search reads the entries of its words only,
 and then the text of the lines it found from the archive.
@@ -20,15 +22,16 @@ from logwatch.config import new_run_dir, work_root
 from logwatch.functions import paths as P
 from logwatch.operators import lines as OL
 from logwatch.plans import archive
-from logwatch.sinks.tables import merge_snapshot, overwrite_partitions, read_snapshot
+from logwatch.sinks.tables import merge_snapshot, read_snapshot
 from logwatch.sources import tables
 
 # A word is a run of letters and decimal digits of any script.
 WORD = r"[\p{L}\p{Nd}]+"
-BUCKETS = 32
-FILES = "source_file STRING, file_modified_at TIMESTAMP, segment STRING"
-ENTRIES = ("word STRING, source_file STRING, file_modified_at TIMESTAMP, line_no BIGINT, places ARRAY<INT>, "
-           "segment STRING, bucket INT")
+# Characters of text whose words make one file of a segment.
+CHARS_PER_FILE = 16 << 20
+# Entries name a file by its number in the segment.
+FILES = "source_file STRING, file_modified_at TIMESTAMP, file_no BIGINT, segment STRING"
+ENTRIES = "word STRING, file_no BIGINT, line_no BIGINT, place INT, segment STRING"
 PHRASES = ("connection pool exhausted", "read timed out", "délai dépassé", "upstream timeout after")
 
 
@@ -37,10 +40,6 @@ def words_of(text: Column) -> Column:
     return F.transform(F.regexp_extract_all(text, F.lit(WORD), 0), F.lower)
 
 
-def _bucket(word: Column) -> Column:
-    return F.pmod(F.xxhash64(word), F.lit(BUCKETS)).cast("int")
-
-
 def _files(spark: SparkSession, root: str) -> DataFrame:
     files = read_snapshot(spark, f"{root}/files")
     return spark.createDataFrame([], FILES) if files is None else files
@@ -57,17 +56,19 @@ def index_lines(raw: DataFrame, root: str) -> int:
     known = _files(spark, root)
     held = known.select("source_file", F.col("file_modified_at").alias("held_at"))
     new = (OL.file_versions(raw).join(held, "source_file", "left").where("held_at IS NULL OR file_modified_at > held_at")
-           .select("source_file", "file_modified_at").checkpoint())
+           .select("source_file", "file_modified_at", F.monotonically_increasing_id().alias("file_no")).checkpoint())
     added = new.count()
     if not added:
         return 0
     segment = uuid.uuid4().hex
-    lines = raw.join(OL.sized_side(new, "source_file"), ["source_file", "file_modified_at"])
-    line = ["source_file", "file_modified_at", "line_no"]
-    found = lines.select(*line, "value").distinct().select(*line, F.posexplode(words_of(F.col("value"))).alias("place", "word"))
-    entries = (found.groupBy("word", *line).agg(F.array_sort(F.collect_list("place")).alias("places"))
-               .select("word", *line, "places", F.lit(segment).alias("segment"), _bucket(F.col("word")).alias("bucket")))
-    overwrite_partitions(entries, f"{root}/entries", ["segment", "bucket"], sort_by=["word", "source_file", "line_no"])
+    lines = raw.join(OL.sized_side(new, "source_file"), ["source_file", "file_modified_at"]).select("file_no", "line_no", "value")
+    chars = lines.agg(F.sum(F.length("value").cast("long"))).first()[0] or 0
+    # Copies of a line meet in one partition, which then drops them and sorts its words without another shuffle.
+    shares = lines.repartition(1 + chars // CHARS_PER_FILE, "file_no", "line_no").distinct()
+    entries = shares.select("file_no", "line_no", F.posexplode(words_of(F.col("value"))).alias("place", "word")).select(
+        "word", "file_no", "line_no", "place")
+    (entries.sortWithinPartitions("word", "file_no", "line_no", "place")
+     .write.option("compression", "zstd").parquet(f"{root}/entries/segment={segment}"))
     files = new.withColumn("segment", F.lit(segment)).unionByName(known.join(new, "source_file", "left_anti"))
     merge_snapshot(spark, f"{root}/files", files, ["source_file"])
     return added
@@ -82,17 +83,16 @@ def find_phrases(spark: SparkSession, root: str, phrases: Sequence[str]) -> Data
     asked = spark.createDataFrame([(p,) for p in dict.fromkeys(phrases)], "phrase STRING").withColumn(
         "words", words_of(F.col("phrase")))
     # The caller's own few words; given as literals, they select files and row groups.
-    words = asked.select(F.explode("words").alias("word")).distinct().select("word", _bucket(F.col("word"))).collect()
+    words = [w for w, in asked.select(F.explode("words")).distinct().collect()]
     files = _files(spark, root)
     if not words or files.isEmpty():
         return spark.createDataFrame([], "phrase STRING, source_file STRING, line_no BIGINT")
-    entries = spark.read.schema(ENTRIES).parquet(f"{root}/entries").where(
-        F.col("bucket").isin([b for _, b in words]) & F.col("word").isin([w for w, _ in words]))
-    current = entries.join(OL.sized_side(files, "source_file"), ["source_file", "file_modified_at", "segment"], "left_semi")
+    entries = spark.read.schema(ENTRIES).parquet(f"{root}/entries").where(F.col("word").isin(words))
+    current = entries.join(OL.sized_side(files, "source_file"), ["segment", "file_no"])
     needed = asked.select("phrase", F.size("words").alias("n"), F.posexplode("words").alias("nth", "word"))
     # Each word says where the phrase would begin; a place that all words name is a match.
     starts = current.join(F.broadcast(needed), "word").select(
-        "phrase", "n", "source_file", "line_no", F.explode(F.transform("places", lambda p: p - F.col("nth"))).alias("start"))
+        "phrase", "n", "source_file", "line_no", (F.col("place") - F.col("nth")).alias("start"))
     return (starts.groupBy("phrase", "n", "source_file", "line_no", "start").agg(F.count(F.lit(1)).alias("named"))
             .where("named = n").select("phrase", "source_file", "line_no").distinct())
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pyarrow.parquet as pq
+
 from logwatch.plans import archive, search
 
 LINES = "source_file string, line_no long, value string, file_modified_at timestamp"
@@ -31,3 +33,18 @@ def test_updates_add_and_hide_entries(spark, tmp_path):
     assert found([*first, (B, 1, "x read timed out y", LATE), (A, 1, "all is well", LATE), (A, 2, "a a b", LATE)]) == (
         2, [("Read timed out", B, 1, "x read timed out y"), ("a a b", A, 2, "a a b")])
     assert search.find_phrases(spark, str(tmp_path / "none"), phrases).count() == 0
+
+
+def test_each_task_sorts_the_words_of_a_bounded_share_of_the_lines(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(search, "CHARS_PER_FILE", 200)
+    # Made-up lines, each stored twice.
+    lines = [(A, i, f"worker {i} read timed out after {i} ms", EARLY) for i in range(60)] * 2
+    root = str(tmp_path / "index")
+    assert search.index_lines(spark.createDataFrame(lines, LINES), root) == 1
+    files = [pq.read_table(f, partitioning=None).to_pylist() for f in (tmp_path / "index" / "entries").rglob("*.parquet")]
+    assert sum(map(len, files)) == 60 * 8
+    assert max(map(len, files)) < 60 * 8 / 4
+    for rows in files:
+        order = [(r["word"].encode(), r["line_no"], r["place"]) for r in rows]
+        assert order == sorted(order)
+    assert search.find_phrases(spark, root, ["timed out after"]).count() == 60
